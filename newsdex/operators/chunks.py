@@ -38,7 +38,7 @@ def distinct_tokens(tokens: DataFrame) -> DataFrame:
     The rows are hash-partitioned by ``article_id`` first; the distinct and every later
     window then run inside those partitions without another exchange.
     """
-    return normalise_labels(tokens.select(*TOKEN_COLUMNS).repartition("article_id").distinct())
+    return normalise_labels(tokens.select(*TOKEN_COLUMNS)).repartition("article_id").distinct()
 
 
 def keep_entity_tokens(tokens: DataFrame) -> DataFrame:

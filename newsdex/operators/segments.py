@@ -70,16 +70,19 @@ def segment(articles: DataFrame, with_title: bool = True,
     return articles.select(*keep, F.inline(pieces))
 
 
-def tokenize(segments: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def tokenize(segments: DataFrame, carry: tuple[str, ...] = (),
+             keep_empty: bool = False) -> DataFrame:
     """The token table: one row per token of each segment, whitespace runs dropped.
 
     ``begin_pos``/``end_pos`` are code-point offsets (end exclusive). One regex pass
     pairs each token with the whitespace in front of it; the offsets are a running
-    sum of those pieces, so no whitespace rows are ever materialised.
+    sum of those pieces, so no whitespace rows are ever materialised. ``keep_empty``
+    keeps one all-null token row for a segment without tokens.
     """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     spaced = segments.select(
         *SEGMENT_KEYS, *carry,
-        F.posexplode(F.regexp_extract_all("text", F.lit(SPACED_TOKEN_PATTERN), 0))
+        explode(F.regexp_extract_all("text", F.lit(SPACED_TOKEN_PATTERN), 0))
         .alias("tok_no", "piece"))
     word = F.ltrim(F.col("piece"), F.lit(WHITESPACE_CHARS))
     end_pos = F.sum(F.length("piece")).over(running(segment_window()))
