@@ -32,13 +32,19 @@ def normalise_labels(tokens: DataFrame) -> DataFrame:
         "label", F.when(label.isNull() | (label == ""), F.lit("O")).otherwise(label))
 
 
-def distinct_tokens(tokens: DataFrame) -> DataFrame:
-    """Tagger output with exact repeats removed and labels normalised.
-
-    The rows are hash-partitioned by ``article_id`` first; the distinct and every later
-    window then run inside those partitions without another exchange.
+def distinct_tokens(tokens: DataFrame, normalise: bool = True) -> DataFrame:
+    """Tagger output with exact repeats removed.
+
+    With ``normalise`` (for labelling rules) null and empty labels become ``O`` first,
+    so a token tagged twice with ``''`` and ``O`` is one token. Without it, rows are
+    compared exactly as given. The rows are hash-partitioned by ``article_id`` first;
+    the distinct and every later window then run inside those partitions without
+    another exchange.
     """
-    return normalise_labels(tokens.select(*TOKEN_COLUMNS)).repartition("article_id").distinct()
+    rows = tokens.select(*TOKEN_COLUMNS)
+    if normalise:
+        rows = normalise_labels(rows)
+    return rows.repartition("article_id").distinct()
 
 
 def keep_entity_tokens(tokens: DataFrame) -> DataFrame:
