@@ -40,23 +40,37 @@ def prepare_gazetteer(gazetteer: DataFrame) -> DataFrame:
             .groupBy("n", "key").agg(F.min("label").alias("label")))
 
 
-def tag_tokens(tokens: DataFrame, gazetteer: DataFrame) -> DataFrame:
+class GazetteerIndex:
+    """A gazetteer prepared once: its entries, phrase lengths and broadcast decision.
+
+    Streaming jobs build it at start and reuse it for every micro-batch.
+    """
+
+    def __init__(self, gazetteer: DataFrame, persist: bool = False):
+        entries = prepare_gazetteer(gazetteer)
+        if persist:
+            entries = entries.cache()
+        self.entries = entries
+        # The distinct phrase lengths: a handful of small integers, bounded by the
+        # longest phrase, never by the size of the gazetteer or the corpus.
+        self.lengths = sorted(r["n"] for r in entries.select("n").distinct().collect())
+        self.broadcastable = bool(self.lengths) and bounded_broadcast(entries) is not entries
+
+
+def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> DataFrame:
     """Add ``label`` to a token table (``article_id, part, seg_no, tok_no, word``...)."""
-    entries = prepare_gazetteer(gazetteer)
-    # The distinct phrase lengths: a handful of small integers, bounded by the longest
-    # phrase, never by the size of the gazetteer or the corpus.
-    lengths = sorted(r["n"] for r in entries.select("n").distinct().collect())
+    index = gazetteer if isinstance(gazetteer, GazetteerIndex) else GazetteerIndex(gazetteer)
+    entries, lengths = index.entries, index.lengths
     if not lengths:
         return tokens.withColumn("label", F.lit("O"))
     longest = lengths[-1]
     seg = segment_window()
-    broadcastable = bounded_broadcast(entries) is not entries
     tagged = tokens.withColumn(
         "_next", F.collect_list("word").over(seg.rowsBetween(0, longest - 1)))
     for n in lengths:
         side = entries.where(F.col("n") == n).select(F.col("key").alias(f"_k{n}"),
                                                     F.col("label").alias(f"_l{n}"))
-        if broadcastable:
+        if index.broadcastable:
             side = F.broadcast(side)
         gram = F.when(F.size("_next") >= n, F.array_join(F.slice("_next", 1, n), " "))
         tagged = tagged.withColumn(f"_g{n}", gram).join(side, F.col(f"_g{n}") == F.col(f"_k{n}"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from newsdex.functions.text import body_segments, java_string_hash
 from newsdex.operators.aliases import build_aliases
 from newsdex.operators.chunks import chunk_tokens, distinct_tokens
-from newsdex.operators.gazetteer import tag_tokens
+from newsdex.operators.gazetteer import GazetteerIndex, tag_tokens
 from newsdex.operators.mentions import emit_mentions
 from newsdex.operators.postings import ARTICLE_CONSTANTS, article_constants, build_postings
 from newsdex.operators.segments import segment, tokenize
@@ -72,16 +72,23 @@ def gazetteer_mentions(articles: DataFrame, gazetteer: DataFrame,
                             max_tokens=max_tokens, carry=cols)
 
 
-def entity_postings(articles: DataFrame, gazetteer: DataFrame, country_forms: DataFrame,
-                    tagger: Tagger | None = None, title_mode: str = "per_segment") -> DataFrame:
+def entity_postings(articles: DataFrame, gazetteer: DataFrame | None,
+                    country_forms: DataFrame | None, tagger: Tagger | None = None,
+                    title_mode: str = "per_segment", gazetteer_index: GazetteerIndex | None = None,
+                    aliases: DataFrame | None = None) -> DataFrame:
     """The whole job: articles, dictionary and country table to the bag of postings.
 
     ``tagger`` maps the token table to the same table plus ``label``; the default is
-    the gazetteer. The alias map is built before any matching.
+    the gazetteer. The alias map is built before any matching. Already prepared
+    dictionaries (``gazetteer_index``, ``aliases``) replace the raw tables.
     """
-    aliases = build_aliases(country_forms)
+    if aliases is None:
+        aliases = build_aliases(country_forms)
     tokens = article_tokens(articles)
-    labelled = tagger(tokens) if tagger is not None else tag_tokens(tokens, gazetteer)
+    if tagger is not None:
+        labelled = tagger(tokens)
+    else:
+        labelled = tag_tokens(tokens, gazetteer_index or gazetteer)
     mentions = extract_mentions(labelled, carry=ARTICLE_CONSTANTS)
     return build_postings(mentions, aliases, title_mode=title_mode)
 
