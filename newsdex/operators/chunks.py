@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdex.functions.text import is_capitalised
-from newsdex.operators.segments import SEGMENT_KEYS, running, segment_window
+from newsdex.operators.segments import SEGMENT_KEYS, TOKEN_ORDER, running, segment_window
 
 TOKEN_COLUMNS = ["article_id", "part", "seg_no", "tok_no", "word", "begin_pos", "end_pos",
                  "label"]
@@ -47,9 +47,9 @@ def distinct_tokens(tokens: DataFrame, normalise: bool = True) -> DataFrame:
     return rows.repartition("article_id").distinct()
 
 
-def keep_entity_tokens(tokens: DataFrame) -> DataFrame:
+def keep_entity_tokens(tokens: DataFrame, order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:
     """Labelled tokens and the unbroken capitalised runs after them."""
-    seg = segment_window()
+    seg = segment_window(order)
     labelled = F.col("label") != "O"
     decisive = F.when(labelled, F.lit(True)).when(~is_capitalised(F.col("word")), F.lit(False))
     carry = F.last(decisive, ignorenulls=True).over(
@@ -58,13 +58,14 @@ def keep_entity_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.withColumn("_kept", kept).where("_kept").drop("_kept")
 
 
-def assign_chunks(kept: DataFrame, max_gap: int = 1) -> DataFrame:
+def assign_chunks(kept: DataFrame, max_gap: int = 1,
+                  order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:
     """Add ``chunk_no`` (from 0 per segment) and ``chunk_label`` to kept tokens.
 
     ``max_gap=1`` is the strict test (begin equals previous end + 1); ``max_gap=2`` the
     looser one (begin at most previous end + 2).
     """
-    seg = segment_window()
+    seg = segment_window(order)
     prev_end = F.lag("end_pos").over(seg)
     if max_gap == 1:
         adjacent = F.col("begin_pos") == prev_end + 1
@@ -86,9 +87,10 @@ def assign_chunks(kept: DataFrame, max_gap: int = 1) -> DataFrame:
             .drop("_gap", "_anchor", "_new"))
 
 
-def chunk_tokens(tokens: DataFrame, max_gap: int = 1) -> DataFrame:
+def chunk_tokens(tokens: DataFrame, max_gap: int = 1,
+                 order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:
     """Keep and chunk a labelled token table (labels already normalised)."""
-    return assign_chunks(keep_entity_tokens(tokens), max_gap=max_gap)
+    return assign_chunks(keep_entity_tokens(tokens, order), max_gap=max_gap, order=order)
 
 
 def maximal_phrases(chunks: DataFrame) -> DataFrame:

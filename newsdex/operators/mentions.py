@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdex.functions.text import is_capitalised
-from newsdex.operators.segments import SEGMENT_KEYS
+from newsdex.operators.segments import SEGMENT_KEYS, TOKEN_ORDER
 
 MENTION_COLUMNS = ["article_id", "part", "seg_no", "end_tok", "kind", "is_variant", "term",
                    "label"]
@@ -40,13 +40,13 @@ def _with_variant(kind: str, term: Column, label: Column, present: Column) -> li
 
 
 def emit_mentions(chunks: DataFrame, max_tokens: int | None = None,
-                  carry: tuple[str, ...] = ()) -> DataFrame:
+                  carry: tuple[str, ...] = (), order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:
     """Mentions of a chunked token table.
 
     ``max_tokens`` caps phrase prefixes at that many tokens; the window frame is then
     bounded too, so a very long chunk costs O(n * max_tokens) instead of O(n^2).
     """
-    chunk = Window.partitionBy(*SEGMENT_KEYS, "chunk_no").orderBy("tok_no")
+    chunk = Window.partitionBy(*SEGMENT_KEYS, "chunk_no").orderBy(*order)
     if max_tokens is None:
         frame = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         in_cap = F.lit(True)

@@ -24,7 +24,7 @@ from newsdex.operators.chunks import chunk_tokens, distinct_tokens
 from newsdex.operators.gazetteer import GazetteerIndex, tag_tokens
 from newsdex.operators.mentions import emit_mentions
 from newsdex.operators.postings import ARTICLE_CONSTANTS, article_constants, build_postings
-from newsdex.operators.segments import segment, tokenize
+from newsdex.operators.segments import TAGGER_ORDER, TOKEN_ORDER, segment, tokenize
 from newsdex.session import bounded_broadcast
 
 Tagger = Callable[[DataFrame], DataFrame]
@@ -59,10 +59,11 @@ def tagged_article_tokens(articles: DataFrame, gazetteer: DataFrame,
 
 
 def extract_mentions(tokens: DataFrame, max_tokens: int | None = None, max_gap: int = 1,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
+                     carry: tuple[str, ...] = (),
+                     order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:
     """Keep, chunk and emit mentions of a labelled token table."""
-    return emit_mentions(chunk_tokens(tokens, max_gap=max_gap), max_tokens=max_tokens,
-                         carry=carry)
+    return emit_mentions(chunk_tokens(tokens, max_gap=max_gap, order=order),
+                         max_tokens=max_tokens, carry=carry, order=order)
 
 
 def gazetteer_mentions(articles: DataFrame, gazetteer: DataFrame,
@@ -107,7 +108,8 @@ def tagger_tokens(tagged_tokens: DataFrame, articles: DataFrame | None = None) -
 
 def tagger_mentions(tagged_tokens: DataFrame, max_tokens: int | None = None,
                     max_gap: int = 1) -> DataFrame:
-    return extract_mentions(tagger_tokens(tagged_tokens), max_tokens=max_tokens, max_gap=max_gap)
+    return extract_mentions(tagger_tokens(tagged_tokens), max_tokens=max_tokens, max_gap=max_gap,
+                            order=TAGGER_ORDER)
 
 
 def tagger_postings(tagged_tokens: DataFrame, articles: DataFrame,
@@ -115,5 +117,5 @@ def tagger_postings(tagged_tokens: DataFrame, articles: DataFrame,
     """Postings of the articles an external tagger labelled, with its labels."""
     aliases = build_aliases(country_forms)
     tokens = tagger_tokens(tagged_tokens, articles)
-    mentions = extract_mentions(tokens, carry=ARTICLE_CONSTANTS)
+    mentions = extract_mentions(tokens, carry=ARTICLE_CONSTANTS, order=TAGGER_ORDER)
     return build_postings(mentions, aliases)

@@ -17,9 +17,16 @@ from newsdex.functions.text import (
 SEGMENT_KEYS = ["article_id", "part", "seg_no"]
 
 
-def segment_window() -> Window:
+# Window order of tokens. Token tables built here have one row per position; tables from
+# an external tagger may repeat a position with different labels, and the longer order
+# makes their processing deterministic.
+TOKEN_ORDER = ("tok_no",)
+TAGGER_ORDER = ("tok_no", "word", "begin_pos", "end_pos", "label")
+
+
+def segment_window(order: tuple[str, ...] = TOKEN_ORDER) -> Window:
     """Tokens of one segment in order."""
-    return Window.partitionBy(*SEGMENT_KEYS).orderBy("tok_no")
+    return Window.partitionBy(*SEGMENT_KEYS).orderBy(*order)
 
 
 def running(window: Window) -> Window:

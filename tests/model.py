@@ -192,3 +192,30 @@ def postings(articles, gazetteer_rows, country_rows):
                     for country in country_hits(term, aliases):
                         bag[(article_id, seg_no, "country", country, "LOC", key, stamp)] += 1
     return bag
+
+
+def tagger_segments(rows, normalise=True):
+    """Tagged token rows -> {(article_id, part, seg_no): [(tok_no, word, begin, end, label)]}
+    with exact repeats removed (after label normalisation when ``normalise``)."""
+    seen = set()
+    segs = {}
+    for article_id, part, seg_no, tok_no, word, begin, end, label in rows:
+        if normalise and not label:
+            label = "O"
+        key = (article_id, part, seg_no, tok_no, word, begin, end, label)
+        if key in seen:
+            continue
+        seen.add(key)
+        segs.setdefault((article_id, part, seg_no), []).append((tok_no, word, begin, end, label))
+    for toks in segs.values():
+        toks.sort()
+    return segs
+
+
+def strip_markup(html, drop=("script", "style")):
+    text = html or ""
+    names = "|".join(drop)
+    text = regex.sub(rf"(?is)<({names})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)", "", text)
+    text = regex.sub(r"(?s)<!--.*?-->", "", text)
+    text = regex.sub(r"<[^>]*>", "", text)
+    return " ".join(w for w, _, _ in tokens(text))
