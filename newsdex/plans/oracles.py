@@ -11,11 +11,23 @@ import os
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
+# Report SQL that reads a ``postings`` view (the rows of build_entity_postings) besides
+# the input tables.
+POSTINGS_SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql_over_postings")
 
-def reference_sql() -> dict[str, str]:
+
+def _load(folder: str) -> dict[str, str]:
     out = {}
-    for name in sorted(os.listdir(SQL_DIR)):
+    for name in sorted(os.listdir(folder)):
         if name.endswith(".sql"):
-            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as fh:
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
                 out[name[:-4]] = fh.read()
     return out
+
+
+def reference_sql() -> dict[str, str]:
+    return _load(SQL_DIR)
+
+
+def postings_reference_sql() -> dict[str, str]:
+    return _load(POSTINGS_SQL_DIR)
