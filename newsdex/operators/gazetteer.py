@@ -46,7 +46,8 @@ class GazetteerIndex:
     Streaming jobs build it at start and reuse it for every micro-batch.
     """
 
-    def __init__(self, gazetteer: DataFrame, persist: bool = False):
+    def __init__(self, gazetteer: DataFrame, persist: bool = False,
+                 max_broadcast_rows: int | None = None):
         entries = prepare_gazetteer(gazetteer)
         if persist:
             entries = entries.cache()
@@ -54,7 +55,9 @@ class GazetteerIndex:
         # The distinct phrase lengths: a handful of small integers, bounded by the
         # longest phrase, never by the size of the gazetteer or the corpus.
         self.lengths = sorted(r["n"] for r in entries.select("n").distinct().collect())
-        self.broadcastable = bool(self.lengths) and bounded_broadcast(entries) is not entries
+        limits = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
+        self.broadcastable = (bool(self.lengths)
+                              and bounded_broadcast(entries, **limits) is not entries)
 
 
 def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> DataFrame:
@@ -63,6 +66,8 @@ def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> Da
     entries, lengths = index.entries, index.lengths
     if not lengths:
         return tokens.withColumn("label", F.lit("O"))
+    if not index.broadcastable:
+        return _tag_by_shuffle(tokens, index)
     longest = lengths[-1]
     seg = segment_window()
     tagged = tokens.withColumn(
@@ -87,3 +92,37 @@ def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> Da
                                 lambda o: o["start"] - o["neg_n"] - 1 >= F.col("tok_no")))
     return (tagged.withColumn("label", F.coalesce(best["label"], F.lit("O")))
             .drop("_start"))
+
+
+TOKEN_KEY = ["article_id", "part", "seg_no", "tok_no"]
+
+
+def _tag_by_shuffle(tokens: DataFrame, index: GazetteerIndex) -> DataFrame:
+    """Tagging with a gazetteer too large to broadcast.
+
+    Only the n-gram candidates cross the network to meet the gazetteer (one shuffle
+    join on the phrase key). The matches are few; each is spread over the tokens it
+    covers, reduced to the best occurrence per token, and joined back to the token table
+    on the token's position. With ``spark.sql.requireAllClusterKeysForCoPartition``
+    off (as ``build_session`` sets it), that join shuffles only the small match side,
+    because the token table is already partitioned by ``article_id``.
+    """
+    lengths, longest = index.lengths, index.lengths[-1]
+    seg = segment_window()
+    ahead = tokens.select(*TOKEN_KEY, F.collect_list("word").over(
+        seg.rowsBetween(0, longest - 1)).alias("_next"))
+    grams = F.filter(
+        F.transform(F.array(*[F.lit(n) for n in lengths]),
+                    lambda n: F.when(F.size("_next") >= n, F.struct(
+                        n.alias("n"), F.array_join(F.slice("_next", F.lit(1), n), " ").alias("key")))),
+        lambda g: g.isNotNull())
+    candidates = ahead.select(*TOKEN_KEY, F.inline(grams))
+    matches = candidates.join(index.entries, ["n", "key"])
+    covered = matches.select(
+        "article_id", "part", "seg_no",
+        F.explode(F.sequence(F.col("tok_no"), F.col("tok_no") + F.col("n") - 1)).alias("tok_no"),
+        F.struct((-F.col("n")).alias("neg_n"), F.col("tok_no").alias("start"),
+                 F.col("label").alias("label")).alias("_occ"))
+    best = covered.groupBy(*TOKEN_KEY).agg(F.min("_occ")["label"].alias("_label"))
+    return (tokens.join(best, TOKEN_KEY, "left")
+            .withColumn("label", F.coalesce(F.col("_label"), F.lit("O"))).drop("_label"))

@@ -36,7 +36,8 @@ def article_tokens(articles: DataFrame, carry: bool = True) -> DataFrame:
     With ``carry`` each token row also holds its article's ``title_key``, ``stamp`` and
     ``n_body_segs``, which the postings need.
     """
-    prepared = articles.select("article_id", "title", "stamp", "body").repartition("article_id")
+    prepared = (articles.select("article_id", "title", "stamp", "body")
+                .where(F.col("article_id").isNotNull()).repartition("article_id"))
     if carry:
         prepared = prepared.select(
             "article_id", "title", "stamp", "body",

@@ -32,14 +32,27 @@ def country_daily_mentions(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_distinct("article_id").alias("n_articles")))
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, ranked from 1.
+
+    A group may be huge (one busy day), so each group is first cut into ``salts``
+    sub-groups by a hash of the row; each keeps its own best ``k``, and only those
+    candidates (at most k * salts per group) meet in the final ranking.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    local = F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order))
+    candidates = salted.withColumn("_r", local).where(F.col("_r") <= k).drop("_r", "_salt")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return candidates.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+
+
 def top_entities_per_day(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     p = _entities(postings(spark, folder))
     dated = p.withColumn("day", stamp_day(F.col("stamp"))).where(F.col("day").isNotNull())
     counts = (dated.select("day", "term", "article_id").distinct()
               .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n_articles")))
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("n_articles"), "term"))
-    return (counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
-            .select("day", "rank", "term", "n_articles"))
+    ranked = top_k_per_group(counts, "day", [F.desc("n_articles"), F.asc("term")], top)
+    return ranked.select("day", "rank", "term", "n_articles")
 
 
 def _article_terms(p: DataFrame, with_entities: bool = True) -> DataFrame:

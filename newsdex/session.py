@@ -24,6 +24,9 @@ def build_session(master: str | None = None, app_name: str = "newsdex",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Joins on (article_id, ...) keys may reuse the article_id partitioning of
+               # the token table instead of reshuffling it.
+               .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

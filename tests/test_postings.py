@@ -25,3 +25,15 @@ def test_entity_postings_match_sequential_model(spark, folder):
     expected = _model_bag(t)
     assert sum(got.values()) == sum(expected.values())
     assert got == expected
+
+
+def test_gazetteer_shuffle_path_equals_broadcast_path(spark):
+    from newsdex.operators.gazetteer import GazetteerIndex, tag_tokens
+    t = Tables(spark, data_dir("sf0.001"))
+    tokens = pipeline.article_tokens(t.news_articles, carry=False)
+    small = GazetteerIndex(t.gazetteer)
+    large = GazetteerIndex(t.gazetteer, max_broadcast_rows=0)
+    assert small.broadcastable and not large.broadcastable
+    a = Counter(tuple(r) for r in tag_tokens(tokens, small).collect())
+    b = Counter(tuple(r) for r in tag_tokens(tokens, large).select(*tokens.columns, "label").collect())
+    assert a == b
