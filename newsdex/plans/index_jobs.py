@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,18 @@ def build_country_aliases(spark: SparkSession, folder: str, out: str | None = No
     return spark.read.parquet(path)
 
 
+def build_country_aliases_from_file(spark: SparkSession, tsv_path: str,
+                                    out: str | None = None) -> DataFrame:
+    """The alias map from the original tab-separated country file (header with
+    ``Country`` and ``PeopleOrAdjective``; ragged lines tolerated), written as a small
+    Parquet table for broadcast lookups."""
+    from newsdex.sources.feeds import read_country_tsv
+    aliases = build_aliases(read_country_tsv(spark, tsv_path))
+    path = out or scratch_path(spark, "aliases")
+    aliases.coalesce(1).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def articles_mentioning_country(spark: SparkSession, folder: str,
                                 country: str = "Corralland") -> DataFrame:
     """Articles with a body token that resolves to ``country`` (exact alias, else an
@@ -72,12 +85,19 @@ def articles_mentioning_country(spark: SparkSession, folder: str,
     return hits.groupBy("article_id").agg(F.first("stamp").alias("stamp"))
 
 
-def build_entity_postings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The whole job as a DataFrame; with ``out``, also written as posting files."""
+def entity_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The bag of postings of every article (lazy; nothing written)."""
     t = Tables(spark, folder)
-    postings = pipeline.entity_postings(t.news_articles, t.gazetteer, t.country_forms)
-    if out:
-        write_posting_lines(postings, out)
+    return pipeline.entity_postings(t.news_articles, t.gazetteer, t.country_forms)
+
+
+def build_entity_postings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole job: postings written as text part files to a new folder (``out``, or
+    one under the checkpoint folder), failing if it exists. Returns the postings with
+    all their columns, kept on executor disks so the files and the rows come from one
+    computation."""
+    postings = entity_postings(spark, folder).persist(StorageLevel.DISK_ONLY)
+    write_posting_lines(postings, out or scratch_path(spark, "postings"))
     return postings
 
 
@@ -125,7 +145,7 @@ def longest_entity_chunks(spark: SparkSession, folder: str, top: int = 20) -> Da
 
 def search_entity_articles(spark: SparkSession, folder: str,
                            term: str = "Corralland") -> DataFrame:
-    postings = build_entity_postings(spark, folder)
+    postings = entity_postings(spark, folder)
     return (postings.where(F.col("term") == term)
             .groupBy("article_id")
             .agg(F.first("title_key").alias("title_key"), F.first("stamp").alias("stamp"),
@@ -135,12 +155,12 @@ def search_entity_articles(spark: SparkSession, folder: str,
 def write_posting_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the posting lines as text part files and read them back."""
     path = out or scratch_path(spark, "posting-lines")
-    write_posting_lines(build_entity_postings(spark, folder), path)
+    write_posting_lines(entity_postings(spark, folder), path)
     return read_posting_folder(spark, path).select("value")
 
 
 def write_postings_csv_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the postings as CSV with a header and read the folder back."""
     path = out or scratch_path(spark, "postings-csv")
-    write_postings_csv(build_entity_postings(spark, folder), path)
+    write_postings_csv(entity_postings(spark, folder), path)
     return read_postings_csv(spark, path)
