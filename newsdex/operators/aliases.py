@@ -80,12 +80,15 @@ def suffix_stems(word: Column) -> Column:
     return F.filter(stems, lambda x: x.isNotNull())
 
 
-def match_countries(df: DataFrame, term: str, aliases: DataFrame) -> DataFrame:
+def match_countries(df: DataFrame, term: str, aliases: DataFrame,
+                    with_rule: bool = False) -> DataFrame:
     """Country hits of a term column, keeping every other column of ``df``.
 
     The lower-cased term is looked up as is; only when that misses, each inflection
     stem is looked up, and every stem found is a hit of its own. One explode and two
-    hash joins against the alias map; no union, so ``df`` is read once.
+    hash joins against the alias map; no union, so ``df`` is read once. With
+    ``with_rule`` a ``rule`` column names how the hit was found: ``exact`` or the
+    suffix that was stripped.
     """
     small = bounded_broadcast(aliases)
     exact = small.select(F.col("alias").alias("_ea"), F.col("country").alias("_ec"))
@@ -93,13 +96,19 @@ def match_countries(df: DataFrame, term: str, aliases: DataFrame) -> DataFrame:
     looked = lowered.join(exact, F.col("_w") == F.col("_ea"), "left")
     candidates = F.when(F.col("_ec").isNotNull(),
                         F.array(F.struct(F.col("_ec").alias("hit"),
-                                         F.lit(None).cast("string").alias("stem"))))
-    candidates = candidates.otherwise(F.transform(
-        suffix_stems(F.col("_w")),
-        lambda s: F.struct(F.lit(None).cast("string").alias("hit"), s.alias("stem"))))
+                                         F.lit(None).cast("string").alias("stem"),
+                                         F.lit("exact").alias("rule"))))
+    suffixes = F.array(*[F.lit(s) for s in COUNTRY_SUFFIXES])
+    stems = F.filter(F.transform(suffixes, lambda s: F.when(F.col("_w").endswith(s), F.struct(
+        F.lit(None).cast("string").alias("hit"),
+        F.col("_w").substr(F.lit(1), F.length("_w") - F.length(s)).alias("stem"),
+        s.alias("rule")))), lambda x: x.isNotNull())
+    candidates = candidates.otherwise(stems)
     exploded = looked.withColumn("_c", F.explode(candidates)).drop("_ea", "_ec", "_w")
     by_stem = small.select(F.col("alias").alias("_sa"), F.col("country").alias("_sc"))
     hits = exploded.join(by_stem, F.col("_c.stem") == F.col("_sa"), "left")
-    return (hits.withColumn("country", F.coalesce(F.col("_c.hit"), F.col("_sc")))
-            .where(F.col("country").isNotNull())
-            .drop("_c", "_sa", "_sc"))
+    out = (hits.withColumn("country", F.coalesce(F.col("_c.hit"), F.col("_sc")))
+           .where(F.col("country").isNotNull()))
+    if with_rule:
+        out = out.withColumn("rule", F.col("_c.rule"))
+    return out.drop("_c", "_sa", "_sc")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newsdex.functions.text import phrase_words
 from newsdex.operators.segments import segment_window
-from newsdex.session import bounded_broadcast
+from newsdex.session import fits_broadcast, size_columns
 
 
 def prepare_gazetteer(gazetteer: DataFrame) -> DataFrame:
@@ -52,12 +52,15 @@ class GazetteerIndex:
         if persist:
             entries = entries.cache()
         self.entries = entries
-        # The distinct phrase lengths: a handful of small integers, bounded by the
-        # longest phrase, never by the size of the gazetteer or the corpus.
-        self.lengths = sorted(r["n"] for r in entries.select("n").distinct().collect())
+        # One pass gives the distinct phrase lengths (a handful of small integers,
+        # bounded by the longest phrase, never by the size of the gazetteer or the
+        # corpus) and the measured size that decides between broadcast and shuffle.
+        stats = entries.agg(F.sort_array(F.collect_set("n")).alias("lengths"),
+                            *size_columns(entries)).first()
+        self.lengths = list(stats["lengths"] or [])
         limits = {} if max_broadcast_rows is None else {"max_rows": max_broadcast_rows}
-        self.broadcastable = (bool(self.lengths)
-                              and bounded_broadcast(entries, **limits) is not entries)
+        self.broadcastable = bool(self.lengths) and fits_broadcast(
+            stats["_rows"], stats["_bytes"], **limits)
 
 
 def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> DataFrame:

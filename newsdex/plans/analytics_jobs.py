@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsdex.functions.stamps import stamp_day, stamp_time
 from newsdex.operators import pipeline
-from newsdex.operators.aliases import build_aliases
+from newsdex.operators.aliases import build_aliases, match_countries
 from newsdex.operators.graph import connected_components, pagerank
 from newsdex.operators.lexicon import score_segments
 from newsdex.operators.segments import segment, tokenize
@@ -263,3 +263,28 @@ def entity_rank(spark: SparkSession, folder: str) -> DataFrame:
     edges = entity_cooccurrence_pairs(spark, folder).checkpoint()
     ranks = pagerank(edges, "term_a", "term_b", "n_articles")
     return ranks.select(F.col("node").alias("term"), "rank")
+
+
+def postings_by_origin_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid publication day and origin (title, body, country): postings, distinct
+    terms and articles, and each origin's share of the day's postings. Shows how much
+    of the index is title mentions repeated once per body segment."""
+    p = postings(spark, folder).withColumn("day", stamp_day(F.col("stamp")))
+    per = (p.where(F.col("day").isNotNull()).groupBy("day", "origin")
+           .agg(F.count(F.lit(1)).alias("n_postings"), F.count_distinct("term").alias("n_terms"),
+                F.count_distinct("article_id").alias("n_articles")))
+    day_total = F.sum("n_postings").over(Window.partitionBy("day"))
+    return per.withColumn("share", F.col("n_postings") / day_total)
+
+
+def country_suffix_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the country rule: per rule (``exact`` alias or the inflection suffix that
+    was stripped) and country, the hits, distinct terms and articles, over the body
+    mentions of every article with gazetteer labels."""
+    t = Tables(spark, folder)
+    mentions = pipeline.gazetteer_mentions(t.news_articles, t.gazetteer, carry=False)
+    hits = match_countries(mentions.where(F.col("part") == "body"), "term",
+                           build_aliases(t.country_forms), with_rule=True)
+    return (hits.groupBy("rule", "country")
+            .agg(F.count(F.lit(1)).alias("n_hits"), F.count_distinct("term").alias("n_terms"),
+                 F.count_distinct("article_id").alias("n_articles")))

@@ -61,6 +61,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "newsdex", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def size_columns(df: DataFrame) -> list:
+    """Aggregates giving the row count (``_rows``) and an upper estimate of the bytes
+    (``_bytes``) of ``df``, for a broadcast decision."""
+    width = F.lit(16)
+    for field in df.schema.fields:
+        if field.dataType.simpleString() == "string":
+            width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            width = width + F.lit(8)
+    return [F.count(F.lit(1)).alias("_rows"), F.sum(width).alias("_bytes")]
+
+
+def fits_broadcast(rows: int, size: int | None, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only after measuring it.
@@ -69,14 +86,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     dictionary that grows beyond the bound falls back to a shuffle join instead of
     being shipped to every executor.
     """
-    width = F.lit(16)
-    for field in df.schema.fields:
-        if field.dataType.simpleString() == "string":
-            width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
-        else:
-            width = width + F.lit(8)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
-    n, b = row["n"], row["b"] or 0
-    if n <= max_rows and b <= max_bytes:
+    row = df.agg(*size_columns(df)).first()
+    if fits_broadcast(row["_rows"], row["_bytes"], max_rows, max_bytes):
         return F.broadcast(df)
     return df

@@ -141,3 +141,31 @@ def test_sentiment_matches_model(spark, folder):
     got_first = {r.article_id: (r.first_seg, r.score) for r in
                  analytics_jobs.score_article_sentiment(spark, data_dir(folder)).collect()}
     assert got_first == first
+
+
+def test_country_suffix_hits_match_model(spark):
+    from newsdex.plans import analytics_jobs
+    t = Tables(spark, data_dir("sf0.001"))
+    aliases = model.alias_map([(r.ord, r.country, r.forms) for r in t.country_forms.collect()])
+    entries = model.gazetteer_entries([(r.phrase, r.label) for r in t.gazetteer.collect()])
+    lengths = sorted({len(k) for k in entries})
+    hits = Counter()
+    terms, arts = {}, {}
+    for r in t.news_articles.collect():
+        found = model.article_mentions(r.title, r.body, entries, lengths)
+        for (part, _), ms in found.items():
+            if part != "body":
+                continue
+            for _, _, _, term, _ in ms:
+                w = term.lower()
+                rules = [("exact", aliases[w])] if w in aliases else [
+                    (s, aliases[w[:-len(s)]]) for s in model.SUFFIXES
+                    if w.endswith(s) and w[:-len(s)] in aliases]
+                for rule, c in rules:
+                    hits[(rule, c)] += 1
+                    terms.setdefault((rule, c), set()).add(term)
+                    arts.setdefault((rule, c), set()).add(r.article_id)
+    expected = {k: (v, len(terms[k]), len(arts[k])) for k, v in hits.items()}
+    got = {(r.rule, r.country): (r.n_hits, r.n_terms, r.n_articles)
+           for r in analytics_jobs.country_suffix_hits(spark, data_dir("sf0.001")).collect()}
+    assert got == expected
