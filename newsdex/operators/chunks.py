@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdex.session import by_article
 from newsdex.functions.text import is_capitalised
 from newsdex.operators.segments import SEGMENT_KEYS, TOKEN_ORDER, running, segment_window
 
@@ -44,7 +45,7 @@ def distinct_tokens(tokens: DataFrame, normalise: bool = True) -> DataFrame:
     rows = tokens.select(*TOKEN_COLUMNS)
     if normalise:
         rows = normalise_labels(rows)
-    return rows.repartition("article_id").distinct()
+    return by_article(rows).distinct()
 
 
 def keep_entity_tokens(tokens: DataFrame, order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:

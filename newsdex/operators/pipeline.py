@@ -25,7 +25,7 @@ from newsdex.operators.gazetteer import GazetteerIndex, tag_tokens
 from newsdex.operators.mentions import emit_mentions
 from newsdex.operators.postings import ARTICLE_CONSTANTS, article_constants, build_postings
 from newsdex.operators.segments import TAGGER_ORDER, TOKEN_ORDER, segment, tokenize
-from newsdex.session import bounded_broadcast
+from newsdex.session import bounded_broadcast, by_article
 
 Tagger = Callable[[DataFrame], DataFrame]
 
@@ -37,7 +37,8 @@ def article_tokens(articles: DataFrame, carry: bool = True) -> DataFrame:
     ``n_body_segs``, which the postings need.
     """
     prepared = (articles.select("article_id", "title", "stamp", "body")
-                .where(F.col("article_id").isNotNull()).repartition("article_id"))
+                .where(F.col("article_id").isNotNull()))
+    prepared = by_article(prepared)
     if carry:
         prepared = prepared.select(
             "article_id", "title", "stamp", "body",

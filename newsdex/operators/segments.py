@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdex.session import by_article
 from newsdex.functions.text import (
     SPACED_TOKEN_PATTERN, WHITESPACE_CHARS, body_segments, java_string_hash,
 )
@@ -51,7 +52,7 @@ def prepare_articles(articles: DataFrame, partition: bool = True) -> DataFrame:
         java_string_hash(F.col("title")).alias("title_key"),
     )
     if partition:
-        prepared = prepared.repartition("article_id")
+        prepared = by_article(prepared)
     return prepared
 
 

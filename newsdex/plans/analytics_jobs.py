@@ -11,6 +11,7 @@ from newsdex.operators.aliases import build_aliases, match_countries
 from newsdex.operators.graph import connected_components, pagerank
 from newsdex.operators.lexicon import score_segments
 from newsdex.operators.segments import segment, tokenize
+from newsdex.session import by_article
 from newsdex.sources.tables import Tables
 
 
@@ -198,7 +199,7 @@ def countries_never_mentioned(spark: SparkSession, folder: str) -> DataFrame:
 def segment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment score of every title and body segment (blank ones included)."""
     t = Tables(spark, folder)
-    articles = t.news_articles.select("article_id", "title", "body").repartition("article_id")
+    articles = by_article(t.news_articles.select("article_id", "title", "body"))
     tokens = tokenize(segment(articles), keep_empty=True)
     return score_segments(tokens, t.word_lexicon)
 

@@ -12,7 +12,7 @@ from newsdex.operators.chunks import chunk_tokens
 from newsdex.operators.postings import ARTICLE_CONSTANTS, title_postings_once as title_once
 from newsdex.operators.segments import empty_articles, segment, tokenize
 from newsdex.functions.text import java_string_hash
-from newsdex.session import bounded_broadcast, scratch_path
+from newsdex.session import bounded_broadcast, by_article, scratch_path
 from newsdex.sources.posting_files import (
     read_posting_folder, read_postings_csv, write_posting_lines, write_postings_csv,
 )
@@ -75,7 +75,7 @@ def articles_mentioning_country(spark: SparkSession, folder: str,
     wanted = aliases.where(F.col("country") == country).select("alias")
     every = bounded_broadcast(aliases.select(F.col("alias").alias("_any")))
     mine = bounded_broadcast(wanted.select(F.col("alias").alias("_mine")))
-    articles = t.news_articles.select("article_id", "stamp", "body").repartition("article_id")
+    articles = by_article(t.news_articles.select("article_id", "stamp", "body"))
     words = tokenize(segment(articles, with_title=False, carry=("stamp",)), carry=("stamp",))
     lowered = (words.select("article_id", "stamp", F.lower("word").alias("_w"))
                .join(every, F.col("_w") == F.col("_any"), "left"))

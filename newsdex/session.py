@@ -90,3 +90,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     if fits_broadcast(row["_rows"], row["_bytes"], max_rows, max_bytes):
         return F.broadcast(df)
     return df
+
+
+def by_article(df: DataFrame, column: str = "article_id") -> DataFrame:
+    """Hash-partition rows by ``article_id`` into ``spark.sql.shuffle.partitions`` parts.
+
+    The count is fixed on purpose: the rows shuffled here are compact article text, but
+    everything after the exchange (segments, tokens, windows) is many times larger, so
+    adaptive execution must not merge these partitions by their input size.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(parts, column)

@@ -208,7 +208,7 @@ def tagger_segments(rows, normalise=True):
         seen.add(key)
         segs.setdefault((article_id, part, seg_no), []).append((tok_no, word, begin, end, label))
     for toks in segs.values():
-        toks.sort()
+        toks.sort(key=lambda x: (x[0], x[1], x[2], x[3], "" if x[4] is None else x[4]))
     return segs
 
 
