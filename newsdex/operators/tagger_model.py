@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdex.operators.segments import SEGMENT_KEYS, segment_window
+from newsdex.operators.segments import SEGMENT_KEYS, TAGGER_ORDER, segment_window
+from newsdex.session import bounded_broadcast
 
 
 def word_shape(word: Column) -> Column:
@@ -30,7 +31,7 @@ def word_shape(word: Column) -> Column:
 
 
 def with_context(tokens: DataFrame) -> DataFrame:
-    seg = segment_window()
+    seg = segment_window(TAGGER_ORDER)
     return (tokens.withColumn("shape", word_shape(F.col("word")))
             .withColumn("prev1", F.coalesce(F.lag("word", 1).over(seg), F.lit("<s>")))
             .withColumn("next1", F.coalesce(F.lead("word", 1).over(seg), F.lit("</s>"))))
@@ -56,10 +57,12 @@ def train_labeller(train: DataFrame) -> dict[str, DataFrame]:
 
 def apply_labeller(model: dict[str, DataFrame], tokens: DataFrame) -> DataFrame:
     """Add ``predicted`` to tokens with context columns."""
-    out = (tokens.join(model["word"], "word", "left")
-           .join(model["prev"], ["shape", "prev1"], "left")
-           .join(model["next"], ["shape", "next1"], "left")
-           .join(model["shape"], "shape", "left"))
+    # The count tables have one row per word or context; broadcast when measured small,
+    # so a frequent word never concentrates the token side of a join in one task.
+    out = (tokens.join(bounded_broadcast(model["word"]), "word", "left")
+           .join(bounded_broadcast(model["prev"]), ["shape", "prev1"], "left")
+           .join(bounded_broadcast(model["next"]), ["shape", "next1"], "left")
+           .join(F.broadcast(model["shape"]), "shape", "left"))
     return out.withColumn("predicted", F.coalesce("by_word", "by_prev", "by_next", "by_shape",
                                                   F.lit("O")))
 

@@ -145,3 +145,32 @@ def test_countries_never_mentioned(spark):
     expected = {c: n for c, n in n_aliases.items() if c not in hit}
     got = {r.country: r.n_aliases for r in analytics_jobs.countries_never_mentioned(spark, path).collect()}
     assert got == expected
+
+
+def test_country_sentiment_matches_model(spark):
+    path = data_dir("sf0.001")
+    t = Tables(spark, path)
+    arts = t.news_articles.collect()
+    bag = model.postings([(r.article_id, r.title, r.stamp, r.body) for r in arts],
+                         [(r.phrase, r.label) for r in t.gazetteer.collect()],
+                         [(r.ord, r.country, r.forms) for r in t.country_forms.collect()])
+    pol = {}
+    for r in t.word_lexicon.collect():
+        if r.polarity is not None:
+            k = r.form.lower()
+            pol[k] = min(pol.get(k, r.polarity), r.polarity)
+    score = {}
+    for r in arts:
+        for i, s in enumerate(model.segments(r.body)):
+            raw = sum(pol.get(w.lower(), 0) for w, _, _ in model.tokens(s))
+            score[(r.article_id, i)] = min(4, max(0, 2 + raw))
+    segs = {}
+    for k in bag:
+        if k[2] == "country":
+            segs.setdefault(k[3], set()).add((k[0], k[1]))
+    expected = {c: (len(v), sum(score[x] for x in v) / len(v)) for c, v in segs.items()}
+    got = {r.country: (r.n_segments, r.mean_score) for r in
+           analytics_jobs.country_sentiment(spark, path).collect()}
+    assert got.keys() == expected.keys()
+    for c in got:
+        assert got[c][0] == expected[c][0] and abs(got[c][1] - expected[c][1]) < 1e-9

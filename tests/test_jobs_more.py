@@ -18,8 +18,9 @@ from tests import model
 from tests.conftest import data_dir
 
 
-def test_learned_tagger_meets_baseline(spark):
-    path = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_learned_tagger_meets_baseline(spark, folder):
+    path = data_dir(folder)
     got = tagger_jobs.learn_entity_tagger(spark, path).toPandas()
     base = tagger_jobs.tagger_baseline(spark, path).toPandas()
     assert len(got) == len(base) > 0
