@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,11 +93,13 @@ def entity_postings(spark: SparkSession, folder: str) -> DataFrame:
 def build_entity_postings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole job: postings written as text part files to a new folder (``out``, or
     one under the checkpoint folder), failing if it exists. Returns the postings with
-    all their columns, kept on executor disks so the files and the rows come from one
-    computation."""
-    postings = entity_postings(spark, folder).persist(StorageLevel.DISK_ONLY)
-    write_posting_lines(postings, out or scratch_path(spark, "postings"))
-    return postings
+    all their columns. They are computed once into a Parquet table in the checkpoint
+    folder, which also cuts the lineage; the text files are rendered from that table."""
+    table_path = scratch_path(spark, "postings-table")
+    entity_postings(spark, folder).write.mode("errorifexists").parquet(table_path)
+    table = spark.read.parquet(table_path)
+    write_posting_lines(table, out or scratch_path(spark, "postings"))
+    return table
 
 
 def run_index(spark: SparkSession, articles_path: str, gazetteer_path: str,
