@@ -32,12 +32,13 @@ def body_segments(body: Column) -> Column:
     pieces are dropped but leading and inner ones kept, so ``''`` gives ``['']``,
     ``'...'`` gives ``[]`` and ``'.a..b!?'`` gives ``['', 'a', '', 'b']``. A null body
     has no segments. Nothing is trimmed.
+
+    The trailing delimiter run is cut with ``rtrim`` (no regex); splitting an empty
+    string gives ``['']``, which is right exactly when the cleaned body was empty.
     """
     cleaned = F.translate(body, "/", "")
-    stripped = F.regexp_replace(cleaned, r"[.?!:\n]+\z", "")
-    return (F.when(body.isNull(), _empty_strings())
-            .when(cleaned == "", F.array(F.lit("")))
-            .when(stripped == "", _empty_strings())
+    stripped = F.rtrim(cleaned, F.lit(".?!:\n"))
+    return (F.when(body.isNull() | ((stripped == "") & (cleaned != "")), _empty_strings())
             .otherwise(F.split(stripped, SEGMENT_DELIMITERS, -1)))
 
 

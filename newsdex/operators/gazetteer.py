@@ -73,8 +73,11 @@ def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> Da
         return _tag_by_shuffle(tokens, index)
     longest = lengths[-1]
     seg = segment_window()
-    tagged = tokens.withColumn(
-        "_next", F.collect_list("word").over(seg.rowsBetween(0, longest - 1)))
+    if "_next" in tokens.columns:
+        tagged = tokens
+    else:
+        tagged = tokens.withColumn(
+            "_next", F.collect_list("word").over(seg.rowsBetween(0, longest - 1)))
     for n in lengths:
         side = entries.where(F.col("n") == n).select(F.col("key").alias(f"_k{n}"),
                                                     F.col("label").alias(f"_l{n}"))

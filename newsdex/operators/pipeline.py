@@ -30,7 +30,7 @@ from newsdex.session import bounded_broadcast, by_article
 Tagger = Callable[[DataFrame], DataFrame]
 
 
-def article_tokens(articles: DataFrame, carry: bool = True) -> DataFrame:
+def article_tokens(articles: DataFrame, carry: bool = True, lookahead: int = 0) -> DataFrame:
     """Token table of titles and bodies, hash-partitioned by ``article_id``.
 
     With ``carry`` each token row also holds its article's ``title_key``, ``stamp`` and
@@ -40,14 +40,15 @@ def article_tokens(articles: DataFrame, carry: bool = True) -> DataFrame:
                 .where(F.col("article_id").isNotNull()))
     prepared = by_article(prepared)
     if carry:
-        prepared = prepared.select(
-            "article_id", "title", "stamp", "body",
-            java_string_hash(F.col("title")).alias("title_key"),
-            F.size(body_segments(F.col("body"))).alias("n_body_segs"))
+        prepared = (prepared
+                    .select("article_id", "title", "stamp",
+                            java_string_hash(F.col("title")).alias("title_key"),
+                            body_segments(F.col("body")).alias("_segs"))
+                    .withColumn("n_body_segs", F.size("_segs")))
         cols = ARTICLE_CONSTANTS
     else:
         cols = ()
-    return tokenize(segment(prepared, carry=cols), carry=cols)
+    return tokenize(segment(prepared, carry=cols), carry=cols, lookahead=lookahead)
 
 
 def gazetteer_tagger(gazetteer: DataFrame) -> Tagger:
@@ -55,9 +56,17 @@ def gazetteer_tagger(gazetteer: DataFrame) -> Tagger:
     return lambda tokens: tag_tokens(tokens, gazetteer)
 
 
-def tagged_article_tokens(articles: DataFrame, gazetteer: DataFrame,
+def _lookahead(index: GazetteerIndex) -> int:
+    return index.lengths[-1] if index.lengths and index.broadcastable else 0
+
+
+def tagged_article_tokens(articles: DataFrame, gazetteer: "DataFrame | GazetteerIndex",
                           carry: bool = True) -> DataFrame:
-    return tag_tokens(article_tokens(articles, carry=carry), gazetteer)
+    """Article tokens labelled from the gazetteer. The tagger's look-ahead window is
+    computed in the tokenizer's window pass."""
+    index = gazetteer if isinstance(gazetteer, GazetteerIndex) else GazetteerIndex(gazetteer)
+    tokens = article_tokens(articles, carry=carry, lookahead=_lookahead(index))
+    return tag_tokens(tokens, index).drop("_next")
 
 
 def extract_mentions(tokens: DataFrame, max_tokens: int | None = None, max_gap: int = 1,
@@ -87,11 +96,10 @@ def entity_postings(articles: DataFrame, gazetteer: DataFrame | None,
     """
     if aliases is None:
         aliases = build_aliases(country_forms)
-    tokens = article_tokens(articles)
     if tagger is not None:
-        labelled = tagger(tokens)
+        labelled = tagger(article_tokens(articles))
     else:
-        labelled = tag_tokens(tokens, gazetteer_index or gazetteer)
+        labelled = tagged_article_tokens(articles, gazetteer_index or gazetteer)
     mentions = extract_mentions(labelled, carry=ARTICLE_CONSTANTS)
     return build_postings(mentions, aliases, title_mode=title_mode)
 

@@ -64,7 +64,10 @@ def segment(articles: DataFrame, with_title: bool = True,
     ``''``, is one unsplit segment with ``part='title'`` and ``seg_no=0``. Titles are
     emitted in the same pass, so no union re-reads the articles.
     """
-    body = F.transform(body_segments(F.col("body")),
+    # A precomputed ``_segs`` column (see ``pipeline.article_tokens``) is used as is, so
+    # the split runs once per article.
+    segs = F.col("_segs") if "_segs" in articles.columns else body_segments(F.col("body"))
+    body = F.transform(segs,
                        lambda s, i: F.struct(F.lit("body").alias("part"),
                                              i.cast("int").alias("seg_no"),
                                              s.alias("text")))
@@ -79,13 +82,15 @@ def segment(articles: DataFrame, with_title: bool = True,
 
 
 def tokenize(segments: DataFrame, carry: tuple[str, ...] = (),
-             keep_empty: bool = False) -> DataFrame:
+             keep_empty: bool = False, lookahead: int = 0) -> DataFrame:
     """The token table: one row per token of each segment, whitespace runs dropped.
 
     ``begin_pos``/``end_pos`` are code-point offsets (end exclusive). One regex pass
     pairs each token with the whitespace in front of it; the offsets are a running
     sum of those pieces, so no whitespace rows are ever materialised. ``keep_empty``
-    keeps one all-null token row for a segment without tokens.
+    keeps one all-null token row for a segment without tokens. ``lookahead`` > 0 adds
+    ``_next``, the words of the token and the ``lookahead - 1`` tokens after it, computed
+    in the same window pass as the offsets (the gazetteer tagger reads it).
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     spaced = segments.select(
@@ -93,13 +98,18 @@ def tokenize(segments: DataFrame, carry: tuple[str, ...] = (),
         explode(F.regexp_extract_all("text", F.lit(SPACED_TOKEN_PATTERN), 0))
         .alias("tok_no", "piece"))
     word = F.ltrim(F.col("piece"), F.lit(WHITESPACE_CHARS))
-    end_pos = F.sum(F.length("piece")).over(running(segment_window()))
-    return (spaced
-            .withColumn("tok_no", F.col("tok_no").cast("int"))
-            .withColumn("word", word)
-            .withColumn("end_pos", end_pos.cast("int"))
+    seg = segment_window()
+    windowed = [F.sum(F.length("piece")).over(running(seg)).cast("int").alias("end_pos")]
+    extra = []
+    if lookahead > 0:
+        windowed.append(F.collect_list("word").over(seg.rowsBetween(0, lookahead - 1))
+                        .alias("_next"))
+        extra = ["_next"]
+    with_words = (spaced.withColumn("tok_no", F.col("tok_no").cast("int"))
+                  .withColumn("word", word))
+    return (with_words.select(*with_words.columns, *windowed)
             .withColumn("begin_pos", (F.col("end_pos") - F.length("word")).cast("int"))
-            .select(*SEGMENT_KEYS, "tok_no", "word", "begin_pos", "end_pos", *carry))
+            .select(*SEGMENT_KEYS, "tok_no", "word", "begin_pos", "end_pos", *carry, *extra))
 
 
 def tokenize_articles(articles: DataFrame, partition: bool = True) -> DataFrame:
