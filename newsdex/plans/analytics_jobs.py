@@ -11,7 +11,7 @@ from newsdex.operators.aliases import build_aliases, match_countries
 from newsdex.operators.graph import connected_components, pagerank
 from newsdex.operators.lexicon import score_segments
 from newsdex.operators.segments import segment, tokenize
-from newsdex.session import by_article
+from newsdex.session import bounded_broadcast, by_article, checkpoint_root
 from newsdex.sources.tables import Tables
 
 
@@ -67,16 +67,21 @@ def cooccurrence(article_terms: DataFrame, min_articles: int = 1,
                  a: str = "term_a", b: str = "term_b") -> DataFrame:
     """Unordered pairs of different terms sharing articles, with their article counts.
 
-    Terms found in fewer than ``min_articles`` articles cannot be part of a pair that
-    reaches the threshold, so they are dropped before pairing. Pairs are produced by an
-    equi-join on ``article_id`` (term_a < term_b, no cross product) and counted with a
-    map-side combine.
+    The distinct (article, term) rows are checkpointed once (reliably, to the
+    checkpoint folder), so the index pipeline behind them runs a single time for both
+    sides of the pairing and for the frequency filter. Terms found in fewer than
+    ``min_articles`` articles cannot be part of a pair that reaches the threshold, so
+    they are dropped before pairing (a broadcast semi-join when the frequent terms are
+    few). Pairs come from an equi-join on ``article_id`` (term_a < term_b, no cross
+    product) over data already partitioned by article, and are counted with a map-side
+    combine.
     """
-    terms = article_terms
+    checkpoint_root(article_terms.sparkSession)
+    terms = article_terms.checkpoint()
     if min_articles > 1:
         frequent = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
                     .where(F.col("_df") >= min_articles).select("term"))
-        terms = terms.join(frequent, "term", "left_semi")
+        terms = terms.join(bounded_broadcast(frequent), "term", "left_semi")
     left = terms.select("article_id", F.col("term").alias(a))
     right = terms.select("article_id", F.col("term").alias(b))
     pairs = left.join(right, "article_id").where(F.col(a) < F.col(b))
@@ -174,17 +179,23 @@ def article_entity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly article counts per entity term and the change from the week before.
+
+    The previous week's count comes from a range window over the week number (exactly
+    one week back, none if that week had no posting), not from a self-join, so the
+    postings are computed once.
+    """
     p = _entities(postings(spark, folder))
     weekly = (p.withColumn("week", F.date_trunc("week", stamp_time(F.col("stamp"))).cast("date"))
               .where(F.col("week").isNotNull())
               .groupBy("term", "week").agg(F.count_distinct("article_id").alias("n_articles")))
-    prev = weekly.select("term", F.date_add("week", 7).alias("week"),
-                         F.col("n_articles").alias("prev_articles"))
-    joined = weekly.join(prev, ["term", "week"], "left")
-    return joined.select("term", "week", "n_articles",
-                         F.coalesce("prev_articles", F.lit(0)).cast("long").alias("prev_articles"),
-                         (F.col("n_articles") - F.coalesce("prev_articles", F.lit(0)))
-                         .cast("long").alias("change"))
+    week_no = F.floor(F.datediff("week", F.lit("1970-01-05")) / 7)
+    back = Window.partitionBy("term").orderBy("_wk").rangeBetween(-1, -1)
+    prev = F.coalesce(F.sum("n_articles").over(back), F.lit(0)).cast("long")
+    return (weekly.withColumn("_wk", week_no.cast("long"))
+            .withColumn("prev_articles", prev)
+            .select("term", "week", "n_articles", "prev_articles",
+                    (F.col("n_articles") - F.col("prev_articles")).cast("long").alias("change")))
 
 
 def countries_never_mentioned(spark: SparkSession, folder: str) -> DataFrame:
