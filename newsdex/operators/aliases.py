@@ -18,9 +18,15 @@ COUNTRY_SUFFIXES = ("e", "er", "en", "es", "s", "ern", "nen")
 FORM_STOPWORDS = ("der", "die")
 
 
-def canonical_name(country: Column) -> Column:
-    """Delete from the first ``(`` to the last ``)``, then every hyphen and space."""
-    return F.translate(F.regexp_replace(country, r"(?s)\(.*\)", ""), "- ", "")
+def canonical_name(country: Column, letters_only: bool = False) -> Column:
+    """Delete from the first ``(`` to the last ``)``, then every hyphen and space.
+
+    ``letters_only`` also turns every character that is not an ASCII letter into a
+    space before the squeeze (an optional stricter cleaning; off by default)."""
+    name = F.regexp_replace(country, r"(?s)\(.*\)", "")
+    if letters_only:
+        name = F.regexp_replace(name, "[^a-zA-Z]", " ")
+    return F.translate(name, "- ", "")
 
 
 def alias_forms(forms: Column, stopwords: tuple[str, ...] = FORM_STOPWORDS) -> Column:
@@ -32,12 +38,13 @@ def alias_forms(forms: Column, stopwords: tuple[str, ...] = FORM_STOPWORDS) -> C
     return F.filter(pieces, lambda x: (x != "") & ~F.array_contains(banned, x))
 
 
-def alias_pairs(source: DataFrame) -> DataFrame:
+def alias_pairs(source: DataFrame, stopwords: tuple[str, ...] = FORM_STOPWORDS,
+                letters_only: bool = False) -> DataFrame:
     """Every ``(alias, country, ord)`` pair before conflicts are resolved: each form of a
     row, plus its lower-cased canonical name. Rows without a country are skipped."""
     named = source.where(F.col("country").isNotNull()).select(
-        "ord", canonical_name(F.col("country")).alias("country"),
-        alias_forms(F.col("forms")).alias("_forms"))
+        "ord", canonical_name(F.col("country"), letters_only).alias("country"),
+        alias_forms(F.col("forms"), stopwords).alias("_forms"))
     return named.select(
         F.explode(F.array_append("_forms", F.lower("country"))).alias("alias"),
         "country", "ord")
@@ -72,16 +79,17 @@ def lookup_first(keys: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
         key, F.when(F.col(key) == "", F.lit("")).otherwise(F.col("_country")).alias("country"))
 
 
-def suffix_stems(word: Column) -> Column:
+def suffix_stems(word: Column, suffixes_list: tuple[str, ...] = COUNTRY_SUFFIXES) -> Column:
     """Stems of ``word`` for each inflection suffix it ends with (possibly several)."""
-    suffixes = F.array(*[F.lit(s) for s in COUNTRY_SUFFIXES])
+    suffixes = F.array(*[F.lit(s) for s in suffixes_list])
     stems = F.transform(suffixes, lambda s: F.when(
         word.endswith(s), word.substr(F.lit(1), F.length(word) - F.length(s))))
     return F.filter(stems, lambda x: x.isNotNull())
 
 
 def match_countries(df: DataFrame, term: str, aliases: DataFrame,
-                    with_rule: bool = False) -> DataFrame:
+                    with_rule: bool = False,
+                    suffixes: tuple[str, ...] = COUNTRY_SUFFIXES) -> DataFrame:
     """Country hits of a term column, keeping every other column of ``df``.
 
     The lower-cased term is looked up as is; only when that misses, each inflection
@@ -98,8 +106,8 @@ def match_countries(df: DataFrame, term: str, aliases: DataFrame,
                         F.array(F.struct(F.col("_ec").alias("hit"),
                                          F.lit(None).cast("string").alias("stem"),
                                          F.lit("exact").alias("rule"))))
-    suffixes = F.array(*[F.lit(s) for s in COUNTRY_SUFFIXES])
-    stems = F.filter(F.transform(suffixes, lambda s: F.when(F.col("_w").endswith(s), F.struct(
+    suffix_array = F.array(*[F.lit(s) for s in suffixes])
+    stems = F.filter(F.transform(suffix_array, lambda s: F.when(F.col("_w").endswith(s), F.struct(
         F.lit(None).cast("string").alias("hit"),
         F.col("_w").substr(F.lit(1), F.length("_w") - F.length(s)).alias("stem"),
         s.alias("rule")))), lambda x: x.isNotNull())
@@ -112,3 +120,17 @@ def match_countries(df: DataFrame, term: str, aliases: DataFrame,
     if with_rule:
         out = out.withColumn("rule", F.col("_c.rule"))
     return out.drop("_c", "_sa", "_sc")
+
+
+def match_exact(mentions: DataFrame, aliases: DataFrame, term: str = "term") -> DataFrame:
+    """Mentions whose lower-cased term is an alias, with that alias's country."""
+    small = bounded_broadcast(aliases)
+    return mentions.join(small, F.lower(F.col(term)) == F.col("alias")).drop("alias")
+
+
+def match_suffix(mentions: DataFrame, aliases: DataFrame, term: str = "term",
+                 suffixes: tuple[str, ...] = COUNTRY_SUFFIXES) -> DataFrame:
+    """For mentions whose lower-cased term is no alias: one row per inflection suffix the
+    term ends with whose stem is an alias, with that country."""
+    hits = match_countries(mentions, term, aliases, with_rule=True, suffixes=suffixes)
+    return hits.where(F.col("rule") != "exact").drop("rule")

@@ -57,3 +57,16 @@ def score_segments(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
             .agg(raw.cast("int").alias("raw"), F.count("word").alias("n_tokens"))
             .withColumn("score", F.least(F.lit(4), F.greatest(F.lit(0), F.col("raw") + 2))
                         .cast("int")))
+
+
+def score_sentiment(tokens: DataFrame, lexicon: DataFrame, first_only: bool = False) -> DataFrame:
+    """Segment scores; with ``first_only`` one row per article, scored by its first body
+    segment that has tokens (``first_seg`` and ``score`` null when there is none)."""
+    scores = score_segments(tokens, lexicon)
+    if not first_only:
+        return scores
+    first = F.min(F.when((F.col("part") == "body") & (F.col("n_tokens") > 0),
+                         F.struct("seg_no", "score")))
+    return (scores.groupBy("article_id").agg(first.alias("_f"))
+            .select("article_id", F.col("_f.seg_no").alias("first_seg"),
+                    F.col("_f.score").alias("score")))

@@ -86,3 +86,8 @@ def format_postings(postings: DataFrame) -> DataFrame:
     line = F.concat(F.col("term"), F.lit("&&"), F.col("title_key").cast("string"),
                     F.lit("&&"), F.coalesce(F.col("stamp"), F.lit("")))
     return postings.select(line.alias("value"))
+
+
+def with_title_key(articles: DataFrame, title: str = "title") -> DataFrame:
+    """Add ``title_key``, the Java string hash of the title (null as ``''``)."""
+    return articles.withColumn("title_key", java_string_hash(F.col(title)))
