@@ -38,7 +38,7 @@ def test_aliases_and_matches(spark):
     exact = {(r.id, r.country) for r in match_exact(m, build_aliases(src)).collect()}
     assert exact == {(1, "Xland"), (4, "NordYland")}
     stems = sorted((r.id, r.country) for r in match_suffix(m, build_aliases(src)).collect())
-    assert stems == [(2, "Xland"), (3, "Xland"), (3, "Xland")]
+    assert stems == [(3, "Xland")]
 
 
 def test_variants_keys_formats_and_filters(spark):
