@@ -16,6 +16,7 @@ from newsdex.session import build_session
 
 
 def job_registry() -> dict:
+    """Every named job of the plans modules, by name."""
     from newsdex.plans import (analytics_jobs, archive_jobs, index_jobs, quality_jobs,
                                tagger_jobs)
     jobs = {}
@@ -29,6 +30,7 @@ def job_registry() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the index or a named job."""
     parser = argparse.ArgumentParser(prog="newsdex")
     sub = parser.add_subparsers(dest="command", required=True)
     idx = sub.add_parser("index", help="articles + gazetteer + countries -> posting files")

@@ -20,6 +20,7 @@ def stamp_time(stamp: Column) -> Column:
 
 
 def is_valid_stamp(stamp: Column) -> Column:
+    """True when the stamp is 12 ASCII digits forming a real calendar minute."""
     return stamp_time(stamp).isNotNull()
 
 

@@ -56,6 +56,7 @@ def resolve_aliases(pairs: DataFrame) -> DataFrame:
 
 
 def build_aliases(source: DataFrame) -> DataFrame:
+    """The alias map of a country table: pairs resolved so the latest row wins."""
     return resolve_aliases(alias_pairs(source))
 
 

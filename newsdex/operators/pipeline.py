@@ -79,6 +79,7 @@ def extract_mentions(tokens: DataFrame, max_tokens: int | None = None, max_gap:
 
 def gazetteer_mentions(articles: DataFrame, gazetteer: DataFrame,
                        max_tokens: int | None = None, carry: bool = True) -> DataFrame:
+    """Mentions of every article with gazetteer labels (titles and bodies)."""
     cols = ARTICLE_CONSTANTS if carry else ()
     return extract_mentions(tagged_article_tokens(articles, gazetteer, carry=carry),
                             max_tokens=max_tokens, carry=cols)
@@ -118,6 +119,7 @@ def tagger_tokens(tagged_tokens: DataFrame, articles: DataFrame | None = None) -
 
 def tagger_mentions(tagged_tokens: DataFrame, max_tokens: int | None = None,
                     max_gap: int = 1) -> DataFrame:
+    """Mentions of an external tagger's token table."""
     return extract_mentions(tagger_tokens(tagged_tokens), max_tokens=max_tokens, max_gap=max_gap,
                             order=TAGGER_ORDER)
 

@@ -31,6 +31,7 @@ def segment_window(order: tuple[str, ...] = TOKEN_ORDER) -> Window:
 
 
 def running(window: Window) -> Window:
+    """The window frame from the segment start to the current token."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -129,4 +130,5 @@ def filter_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
 
 
 def body_segment_count(body: Column) -> Column:
+    """Number of body segments under the segment rule."""
     return F.size(body_segments(body))

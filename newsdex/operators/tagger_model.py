@@ -22,6 +22,7 @@ from newsdex.session import bounded_broadcast
 
 
 def word_shape(word: Column) -> Column:
+    """Capitalisation class of a word: Xx, XX, X, x, digit or punctuation."""
     return (F.when(word.rlike(r"^\p{Lu}\p{Ll}"), F.lit("Xx"))
             .when(word.rlike(r"^\p{Lu}+$"), F.lit("XX"))
             .when(word.rlike(r"^\p{Lu}"), F.lit("X"))
@@ -31,6 +32,7 @@ def word_shape(word: Column) -> Column:
 
 
 def with_context(tokens: DataFrame) -> DataFrame:
+    """Add the word shape and the previous and next words of each token."""
     seg = segment_window(TAGGER_ORDER)
     return (tokens.withColumn("shape", word_shape(F.col("word")))
             .withColumn("prev1", F.coalesce(F.lag("word", 1).over(seg), F.lit("<s>")))

@@ -16,6 +16,7 @@ from newsdex.sources.tables import Tables
 
 
 def postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings of every article of the folder's tables."""
     t = Tables(spark, folder)
     return pipeline.entity_postings(t.news_articles, t.gazetteer, t.country_forms)
 
@@ -26,6 +27,7 @@ def _entities(p: DataFrame) -> DataFrame:
 
 
 def country_daily_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Country postings and distinct articles per country and valid publication day."""
     p = postings(spark, folder).where(F.col("origin") == "country")
     dated = p.withColumn("day", stamp_day(F.col("stamp"))).where(F.col("day").isNotNull())
     return (dated.groupBy(F.col("term").alias("country"), "day")
@@ -48,6 +50,7 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int =
 
 
 def top_entities_per_day(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The ``top`` entity terms in the most articles on each valid day (ties by term)."""
     p = _entities(postings(spark, folder))
     dated = p.withColumn("day", stamp_day(F.col("stamp"))).where(F.col("day").isNotNull())
     counts = (dated.select("day", "term", "article_id").distinct()
@@ -90,15 +93,18 @@ def cooccurrence(article_terms: DataFrame, min_articles: int = 1,
 
 
 def entity_cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of entity and country terms found together in at least two articles."""
     return cooccurrence(_article_terms(postings(spark, folder)), min_articles=2)
 
 
 def country_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of countries mentioned in the same articles, with their article counts."""
     terms = _article_terms(postings(spark, folder), with_entities=False)
     return cooccurrence(terms, 1, "country_a", "country_b")
 
 
 def person_mention_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Person terms: postings, articles and first and last valid stamp."""
     p = postings(spark, folder).where((F.col("origin") == "body") & (F.col("label") == "PERSON"))
     valid = F.when(stamp_time(F.col("stamp")).isNotNull(), F.col("stamp"))
     return (p.groupBy("term")
@@ -148,6 +154,7 @@ def postings_per_article_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_label_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity term the rows per label and the majority label (ties to the smallest)."""
     p = _entities(postings(spark, folder))
     per_label = p.groupBy("term", "label").agg(F.count(F.lit(1)).alias("_n"))
 
@@ -164,6 +171,7 @@ def term_label_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_entity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article its distinct people, places, organisations and countries, sorted."""
     p = postings(spark, folder)
     body = F.col("origin") == "body"
 
@@ -199,6 +207,7 @@ def entity_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def countries_never_mentioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries of the alias map without any country posting, with their alias counts."""
     t = Tables(spark, folder)
     aliases = build_aliases(t.country_forms)
     counts = aliases.groupBy("country").agg(F.count(F.lit(1)).alias("n_aliases"))
@@ -216,10 +225,12 @@ def segment_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_segment_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon sentiment of every title and body segment, 0 to 4 around a neutral 2."""
     return segment_scores(spark, folder).select("article_id", "part", "seg_no", "raw", "score")
 
 
 def score_article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of each article from its first body segment that has tokens."""
     scores = segment_scores(spark, folder)
     first = F.min(F.when((F.col("part") == "body") & (F.col("n_tokens") > 0),
                          F.struct("seg_no", "score")))
@@ -229,6 +240,7 @@ def score_article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean body-segment sentiment of the segments that mention each country."""
     segs = (postings(spark, folder).where(F.col("origin") == "country")
             .select(F.col("term").alias("country"), "article_id", "seg_no").distinct())
     scores = (segment_scores(spark, folder).where(F.col("part") == "body")
@@ -240,6 +252,7 @@ def country_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_terms_per_day(spark: SparkSession, folder: str,
                                   rsd: float = 0.01) -> DataFrame:
+    """Distinct posting terms per valid day, estimated with HyperLogLog++."""
     p = postings(spark, folder).withColumn("day", stamp_day(F.col("stamp")))
     return (p.where(F.col("day").isNotNull()).groupBy("day")
             .agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_est")))
@@ -247,6 +260,7 @@ def approx_distinct_terms_per_day(spark: SparkSession, folder: str,
 
 def approx_postings_quantiles(spark: SparkSession, folder: str,
                               accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles 0.5, 0.9 and 0.99 of the postings per article."""
     counts = postings(spark, folder).groupBy("article_id").agg(F.count(F.lit(1)).alias("c"))
     qs = [0.5, 0.9, 0.99]
     est = counts.agg(F.percentile_approx("c", qs, accuracy).alias("v"))
@@ -255,6 +269,7 @@ def approx_postings_quantiles(spark: SparkSession, folder: str,
 
 
 def approx_country_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct articles per country and month, estimated with HyperLogLog++."""
     p = postings(spark, folder).where(F.col("origin") == "country")
     month = F.trunc(stamp_day(F.col("stamp")), "month")
     return (p.withColumn("month", month).where(F.col("month").isNotNull())
@@ -264,6 +279,7 @@ def approx_country_reach(spark: SparkSession, folder: str, rsd: float = 0.01) ->
 
 
 def entity_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the co-occurrence graph, named by their smallest term."""
     edges = entity_cooccurrence_pairs(spark, folder).checkpoint()
     comp = connected_components(edges, "term_a", "term_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
@@ -272,6 +288,7 @@ def entity_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of the terms of the co-occurrence graph."""
     edges = entity_cooccurrence_pairs(spark, folder).checkpoint()
     ranks = pagerank(edges, "term_a", "term_b", "n_articles")
     return ranks.select(F.col("node").alias("term"), "rank")

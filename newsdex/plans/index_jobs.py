@@ -114,16 +114,19 @@ def run_index(spark: SparkSession, articles_path: str, gazetteer_path: str,
 
 
 def title_postings_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Title mentions once per article, whatever its number of body segments."""
     t = Tables(spark, folder)
     return title_once(pipeline.gazetteer_mentions(t.news_articles, t.gazetteer))
 
 
 def article_title_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The Java string hash of every article's title."""
     return Tables(spark, folder).news_articles.select(
         "article_id", java_string_hash(F.col("title")).alias("title_key"))
 
 
 def empty_body_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles whose body is null or empty, with their titles."""
     return empty_articles(Tables(spark, folder).news_articles)
 
 
@@ -146,6 +149,7 @@ def longest_entity_chunks(spark: SparkSession, folder: str, top: int = 20) -> Da
 
 def search_entity_articles(spark: SparkSession, folder: str,
                            term: str = "Corralland") -> DataFrame:
+    """Articles with postings of ``term`` (exact), with title key, stamp and count."""
     postings = entity_postings(spark, folder)
     return (postings.where(F.col("term") == term)
             .groupBy("article_id")

@@ -26,8 +26,10 @@ def _load(folder: str) -> dict[str, str]:
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL by job name, over the input tables."""
     return _load(SQL_DIR)
 
 
 def postings_reference_sql() -> dict[str, str]:
+    """Reference SQL by job name, over the postings and the input tables."""
     return _load(POSTINGS_SQL_DIR)

@@ -75,6 +75,7 @@ def size_columns(df: DataFrame) -> list:
 
 def fits_broadcast(rows: int, size: int | None, max_rows: int = BROADCAST_MAX_ROWS,
                    max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when a measured table is within the broadcast bounds."""
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
