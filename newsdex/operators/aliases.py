@@ -81,11 +81,13 @@ def lookup_first(keys: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
 
 
 def suffix_stems(word: Column, suffixes_list: tuple[str, ...] = COUNTRY_SUFFIXES) -> Column:
-    """Stems of ``word`` for each inflection suffix it ends with (possibly several)."""
-    suffixes = F.array(*[F.lit(s) for s in suffixes_list])
-    stems = F.transform(suffixes, lambda s: F.when(
-        word.endswith(s), word.substr(F.lit(1), F.length(word) - F.length(s))))
-    return F.filter(stems, lambda x: x.isNotNull())
+    """Stems of ``word`` for each inflection suffix it ends with (possibly several).
+
+    Built from plain conditional expressions (no lambda), so it compiles with the rest
+    of the projection."""
+    stems = [F.when(word.endswith(s), word.substr(F.lit(1), F.length(word) - len(s)))
+             for s in suffixes_list]
+    return F.array_compact(F.array(*stems))
 
 
 def match_countries(df: DataFrame, term: str, aliases: DataFrame,

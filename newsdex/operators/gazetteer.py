@@ -93,11 +93,17 @@ def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> Da
         for n in reversed(lengths)])
     helper = ["_next", *[c for n in lengths for c in (f"_g{n}", f"_k{n}", f"_l{n}")]]
     tagged = tagged.withColumn("_start", start).drop(*helper)
-    covering = F.collect_list("_start").over(seg.rowsBetween(-(longest - 1), 0))
-    best = F.array_min(F.filter(covering,
-                                lambda o: o["start"] - o["neg_n"] - 1 >= F.col("tok_no")))
-    return (tagged.withColumn("label", F.coalesce(best["label"], F.lit("O")))
-            .drop("_start"))
+    # The occurrence starting k tokens back covers this token when it is longer than k.
+    # ``least`` over the (-n, start, label) structs picks the longest, then the earliest,
+    # then the smallest label, and skips nulls.
+    candidates = []
+    for k in range(longest):
+        back = F.col("_start") if k == 0 else F.lag("_start", k).over(seg)
+        candidates.append(F.when(back["neg_n"] < -k, back))
+    best = F.least(*candidates) if len(candidates) > 1 else candidates[0]
+    return (tagged.withColumn("_best", best)
+            .withColumn("label", F.coalesce(F.col("_best.label"), F.lit("O")))
+            .drop("_start", "_best"))
 
 
 TOKEN_KEY = ["article_id", "part", "seg_no", "tok_no"]
