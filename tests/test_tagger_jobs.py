@@ -95,11 +95,12 @@ def test_articles_mentioning_country_match_model(spark, folder):
     assert got == found[country] and len(got) > 0
 
 
-def test_strip_page_markup_matches_model(spark):
-    t = Tables(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_strip_page_markup_matches_model(spark, folder):
+    t = Tables(spark, data_dir(folder))
     expected = {r.page_id: model.strip_markup(r.html) for r in t.pages.collect()}
     got = {r.page_id: r.text for r in quality_jobs.strip_page_markup(
-        spark, data_dir("sf0.001")).collect()}
+        spark, data_dir(folder)).collect()}
     assert got == expected
 
 
