@@ -100,5 +100,10 @@ def by_article(df: DataFrame, column: str = "article_id") -> DataFrame:
     everything after the exchange (segments, tokens, windows) is many times larger, so
     adaptive execution must not merge these partitions by their input size.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        parts = int(setting)
+    except ValueError:
+        # A non-numeric setting (left to the platform): four partitions per core.
+        parts = 4 * df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(parts, column)
