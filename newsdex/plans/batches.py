@@ -1,19 +1,21 @@
 """Merging a feed into a table batch by batch, with a commit log so a rerun resumes.
 
 Batches are contiguous runs of feed files in fetch order (file names sort by fetch
-hour). Each merge writes a new table version under ``root/state/v<k>`` and only then
-commits it in ``root/log/v<k>``; a rerun starts from the last committed version, so a
-stop between the two steps, or rerunning a finished batch, changes nothing.
+hour). Each merge writes a new immutable table version (``newsdex.sources.versioned``)
+that is committed only after its rows are written; a rerun starts from the last
+committed version, so a stop before the commit, or rerunning a finished batch, changes
+nothing. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsdex.sources.versioned import VersionedFolder
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Start = Callable[[DataFrame], DataFrame]
 
@@ -30,12 +32,7 @@ def feed_groups(rows: DataFrame, n_batches: int, column: str = "src_file") -> li
 
 def committed(spark: SparkSession, root: str) -> int:
     """Number of the last committed version (0 when none)."""
-    try:
-        log = spark.read.json(f"{root}/log/v*")
-    except AnalysisException:
-        return 0
-    top = log.agg(F.max("version")).first()[0]
-    return int(top or 0)
+    return VersionedFolder(spark, root).latest_key() or 0
 
 
 def merge_in_batches(spark: SparkSession, rows: DataFrame, root: str, merge: Merge,
@@ -48,8 +45,9 @@ def merge_in_batches(spark: SparkSession, rows: DataFrame, root: str, merge: Mer
     controlled stop); calling again resumes from the log.
     """
     groups = feed_groups(rows, n_batches, column)
-    done = committed(spark, root)
-    state = spark.read.parquet(f"{root}/state/v{done}") if done else None
+    versions = VersionedFolder(spark, root)
+    done = versions.latest_key() or 0
+    state = versions.read(done) if done else None
     merges = 0
     for version, (lo, hi) in enumerate(groups, start=1):
         if version <= done:
@@ -58,11 +56,7 @@ def merge_in_batches(spark: SparkSession, rows: DataFrame, root: str, merge: Mer
             break
         batch = rows.where((F.col(column) >= lo) & (F.col(column) <= hi))
         table = start(batch) if state is None else merge(state, batch)
-        path = f"{root}/state/v{version}"
-        table.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(version, lo, hi)], "version int, first_file string, last_file string") \
-            .coalesce(1).write.mode("overwrite").json(f"{root}/log/v{version}")
-        state = spark.read.parquet(path)
+        state = spark.read.parquet(versions.write(version, table))
         merges += 1
     if state is None:
         return start(rows.limit(0))

@@ -1,29 +1,12 @@
-"""Epoch-versioned tables for ``foreachBatch`` sinks and state."""
+"""Epoch-versioned tables for ``foreachBatch`` sinks and state (see
+``newsdex.sources.versioned``): each epoch's rows are one committed version, so a
+replayed epoch supersedes its earlier attempt instead of overwriting it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Epochs with a completely written version (a ``_SUCCESS`` marker) under ``root``."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("epoch="):
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len("epoch="):]))
-    return sorted(out)
+from newsdex.sources.versioned import VersionedFolder
 
 
 class EpochTable:
@@ -32,28 +15,29 @@ class EpochTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-
-    def path(self, epoch: int) -> str:
-        return f"{self.root}/epoch={epoch}"
+        self.versions = VersionedFolder(spark, root)
 
     def write(self, epoch: int, df: DataFrame) -> None:
-        """Write (or, on replay, overwrite) the version of ``epoch``."""
-        df.write.mode("overwrite").parquet(self.path(epoch))
+        """Write the version of ``epoch`` (a replay adds a newer attempt)."""
+        self.versions.write(epoch, df)
 
     def before(self, epoch: int) -> DataFrame | None:
         """The latest committed version older than ``epoch`` (None at the start)."""
-        older = [e for e in committed_epochs(self.spark, self.root) if e < epoch]
+        committed = self.versions.committed()
+        older = [e for e in committed if e < epoch]
         if not older:
             return None
-        return self.spark.read.parquet(self.path(older[-1]))
+        key = max(older)
+        return self.spark.read.parquet(f"{self.root}/data/k={key}/a={committed[key]}")
 
     def latest(self) -> DataFrame | None:
-        done = committed_epochs(self.spark, self.root)
-        return self.spark.read.parquet(self.path(done[-1])) if done else None
+        key = self.versions.latest_key()
+        return None if key is None else self.versions.read(key)
 
     def all_versions(self, schema: str) -> DataFrame:
         """Every committed epoch's rows together (for append-style outputs)."""
-        done = committed_epochs(self.spark, self.root)
-        if not done:
+        committed = self.versions.committed()
+        if not committed:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*[self.path(e) for e in done])
+        paths = [f"{self.root}/data/k={e}/a={a}" for e, a in sorted(committed.items())]
+        return self.spark.read.parquet(*paths)

@@ -68,3 +68,15 @@ def test_inverted_index_both_ways(spark):
     by_article = {(r.title_key, r.stamp): (r.terms, r.n_postings)
                   for r in inverted_index(e, "article").collect()}
     assert by_article == {(1, "s1"): (["a", "b"], 3), (2, None): (["a"], 1)}
+
+
+def test_versioned_folder_replays_supersede_and_uncommitted_rows_are_ignored(spark, tmp_path):
+    from newsdex.sources.versioned import VersionedFolder
+    table = VersionedFolder(spark, str(tmp_path / "t"))
+    assert table.latest_key() is None
+    table.write(1, spark.createDataFrame([(1,)], "x int"))
+    table.write(1, spark.createDataFrame([(2,)], "x int"))
+    # A write that stopped before its commit marker: rows present, never read.
+    spark.createDataFrame([(9,)], "x int").write.parquet(str(tmp_path / "t" / "data" / "k=2" / "a=x"))
+    assert table.keys() == [1]
+    assert [r.x for r in table.read(1).collect()] == [2]
