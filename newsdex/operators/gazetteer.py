@@ -109,6 +109,23 @@ def tag_tokens(tokens: DataFrame, gazetteer: "DataFrame | GazetteerIndex") -> Da
 TOKEN_KEY = ["article_id", "part", "seg_no", "tok_no"]
 
 
+def phrase_occurrences(tokens: DataFrame, index: GazetteerIndex) -> DataFrame:
+    """Every occurrence of every usable gazetteer entry: ``(article_id, part, seg_no,
+    tok_no, n, key, label)`` with ``tok_no`` the first token. The n-gram candidates meet
+    the entries in one join (broadcast when the entries were measured small)."""
+    lengths, longest = index.lengths, index.lengths[-1]
+    seg = segment_window()
+    ahead = tokens.select(*TOKEN_KEY, F.collect_list("word").over(
+        seg.rowsBetween(0, longest - 1)).alias("_next"))
+    grams = F.array_compact(F.array(*[
+        F.when(F.size("_next") >= n, F.struct(
+            F.lit(n).alias("n"), F.array_join(F.slice("_next", 1, n), " ").alias("key")))
+        for n in lengths]))
+    candidates = ahead.select(*TOKEN_KEY, F.inline(grams))
+    entries = F.broadcast(index.entries) if index.broadcastable else index.entries
+    return candidates.join(entries, ["n", "key"])
+
+
 def _tag_by_shuffle(tokens: DataFrame, index: GazetteerIndex) -> DataFrame:
     """Tagging with a gazetteer too large to broadcast.
 
@@ -119,17 +136,7 @@ def _tag_by_shuffle(tokens: DataFrame, index: GazetteerIndex) -> DataFrame:
     off (as ``build_session`` sets it), that join shuffles only the small match side,
     because the token table is already partitioned by ``article_id``.
     """
-    lengths, longest = index.lengths, index.lengths[-1]
-    seg = segment_window()
-    ahead = tokens.select(*TOKEN_KEY, F.collect_list("word").over(
-        seg.rowsBetween(0, longest - 1)).alias("_next"))
-    grams = F.filter(
-        F.transform(F.array(*[F.lit(n) for n in lengths]),
-                    lambda n: F.when(F.size("_next") >= n, F.struct(
-                        n.alias("n"), F.array_join(F.slice("_next", F.lit(1), n), " ").alias("key")))),
-        lambda g: g.isNotNull())
-    candidates = ahead.select(*TOKEN_KEY, F.inline(grams))
-    matches = candidates.join(index.entries, ["n", "key"])
+    matches = phrase_occurrences(tokens, index)
     covered = matches.select(
         "article_id", "part", "seg_no",
         F.explode(F.sequence(F.col("tok_no"), F.col("tok_no") + F.col("n") - 1)).alias("tok_no"),

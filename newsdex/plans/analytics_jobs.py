@@ -317,3 +317,33 @@ def country_suffix_hits(spark: SparkSession, folder: str) -> DataFrame:
     return (hits.groupBy("rule", "country")
             .agg(F.count(F.lit(1)).alias("n_hits"), F.count_distinct("term").alias("n_terms"),
                  F.count_distinct("article_id").alias("n_articles")))
+
+
+def gazetteer_phrase_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gazetteer source list and label: its usable phrases, how many of them occur
+    in at least one article (as written, whatever longer phrase wins the tokens), their
+    occurrences and the articles they occur in. Finds dead dictionary entries."""
+    from newsdex.functions.text import phrase_words
+    from newsdex.operators.gazetteer import GazetteerIndex, phrase_occurrences
+    t = Tables(spark, folder)
+    index = GazetteerIndex(t.gazetteer)
+    tokens = pipeline.article_tokens(t.news_articles, carry=False)
+    found = (phrase_occurrences(tokens, index).groupBy("n", "key")
+             .agg(F.count(F.lit(1)).alias("_occ"),
+                  F.collect_set("article_id").alias("_arts")))
+    words = phrase_words(F.col("phrase"))
+    phrases = (t.gazetteer
+               .where(F.col("phrase").isNotNull() & (F.col("phrase") != "")
+                      & F.col("label").isNotNull() & (F.col("label") != ""))
+               .select("list_name", "label", "phrase", words.alias("_w"))
+               .where(F.size("_w") >= 1)
+               .select("list_name", "label", "phrase", F.size("_w").cast("int").alias("n"),
+                       F.array_join("_w", " ").alias("key"))
+               .distinct())
+    joined = phrases.join(found, ["n", "key"], "left")
+    return (joined.groupBy("list_name", "label")
+            .agg(F.count(F.lit(1)).alias("n_phrases"),
+                 F.count("_occ").alias("n_matched"),
+                 F.coalesce(F.sum("_occ"), F.lit(0)).cast("long").alias("n_occurrences"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("_arts")))).cast("long")
+                 .alias("n_articles")))

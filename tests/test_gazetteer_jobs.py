@@ -174,3 +174,37 @@ def test_country_sentiment_matches_model(spark):
     assert got.keys() == expected.keys()
     for c in got:
         assert got[c][0] == expected[c][0] and abs(got[c][1] - expected[c][1]) < 1e-9
+
+
+def test_gazetteer_phrase_coverage_matches_model(spark):
+    path = data_dir("sf0.001")
+    t = Tables(spark, path)
+    rows = t.gazetteer.collect()
+    keys = {}
+    for r in rows:
+        if not r.phrase or not r.label:
+            continue
+        words = tuple(w for w, _, _ in model.tokens(r.phrase))
+        if words:
+            keys.setdefault((r.list_name, r.label), set()).add((r.phrase, words))
+    occ, arts = Counter(), {}
+    all_words = {w for group in keys.values() for _, w in group}
+    lengths = sorted({len(w) for w in all_words})
+    for a in t.news_articles.collect():
+        segs = [a.title or ""] + model.segments(a.body)
+        for text in segs:
+            toks = [w for w, _, _ in model.tokens(text)]
+            for s in range(len(toks)):
+                for n in lengths:
+                    key = tuple(toks[s:s + n])
+                    if len(key) == n and key in all_words:
+                        occ[key] += 1
+                        arts.setdefault(key, set()).add(a.article_id)
+    expected = {}
+    for (lst, label), group in keys.items():
+        matched = [w for _, w in group if occ[w] > 0]
+        expected[(lst, label)] = (len(group), len(matched), sum(occ[w] for _, w in group),
+                                  len(set().union(*[arts[w] for w in matched])) if matched else 0)
+    got = {(r.list_name, r.label): (r.n_phrases, r.n_matched, r.n_occurrences, r.n_articles)
+           for r in analytics_jobs.gazetteer_phrase_coverage(spark, path).collect()}
+    assert got == expected
