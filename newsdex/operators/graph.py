@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsdex.session import bounded_broadcast, checkpoint_root
+from newsdex.session import checkpoint_root, fits_broadcast
 
 
 def _both_directions(edges: DataFrame, a: str, b: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -20,34 +20,42 @@ def _both_directions(edges: DataFrame, a: str, b: str, extra: tuple[str, ...] =
     return fwd.unionByName(rev)
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
+def _sender(nodes: int):
+    """How node values reach the edges: broadcast when so many nodes are within the bounds.
+
+    The nodes of a graph do not change between rounds, so this is decided once.
+    """
+    return F.broadcast if fits_broadcast(nodes, 24 * nodes) else lambda df: df
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)``: the smallest node reachable from each node.
 
-    Min-label propagation with pointer jumping (each node also adopts the label of its
-    label), which needs O(log diameter) rounds on paths instead of O(diameter).
+    Every node points to a smaller one of its component. In each round a node and its
+    parent take over the smallest grandparent among the neighbours, so trees merge and
+    flatten together and the number of rounds grows with the logarithm of the longest path.
+    The rounds end when no pointer changes.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     arcs = _both_directions(edges, a, b).distinct().checkpoint()
     labels = arcs.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.min("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        small = bounded_broadcast(labels.select(F.col("node").alias("dst"),
-                                                F.col("label").alias("nlabel")))
-        seen = (arcs.join(small, "dst").groupBy(F.col("src").alias("node"))
-                .agg(F.min("nlabel").alias("nmin")))
-        step = (labels.join(seen, "node", "left")
-                .select("node", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        hop = step.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (step.join(bounded_broadcast(hop), step["label"] == hop["_l"], "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    send = _sender(labels.count())
+    while True:
+        parents = send(labels.select(F.col("node").alias("label"), F.col("label").alias("up")))
+        grand = labels.join(parents, "label")
+        far = send(grand.select(F.col("node").alias("dst"), F.col("up").alias("far")))
+        own = send(labels.select(F.col("node").alias("src"), "label"))
+        offers = (arcs.join(far, "dst").join(own, "src")
+                  .select(F.explode(F.array("src", "label")).alias("node"), "far")
+                  .groupBy("node").agg(F.min("far").alias("far")))
+        new = F.least("up", "far")
+        step = (grand.join(offers, "node", "left")
+                .select("node", new.alias("label"), (new != F.col("label")).alias("changed"))
+                .checkpoint())
+        labels = step.drop("changed")
+        if step.where("changed").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def pagerank(edges: DataFrame, a: str, b: str, weight: str, damping: float = 0.85,
@@ -55,7 +63,8 @@ def pagerank(edges: DataFrame, a: str, b: str, weight: str, damping: float = 0.8
     """Weighted PageRank on an undirected graph: ``(node, rank)``.
 
     r(v) = (1-d)/N + d * sum_u r(u) w(u,v) / W(u); stops when the summed absolute change
-    of one round falls below ``tol``. Several rounds are chained per checkpoint.
+    of one round falls below ``tol``. Several rounds are chained per checkpoint. Raises an
+    error if ``max_rounds`` rounds do not get there.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -68,10 +77,11 @@ def pagerank(edges: DataFrame, a: str, b: str, weight: str, damping: float = 0.8
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     base = (1.0 - damping) / n
+    send = _sender(n)
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
 
     def one_round(current: DataFrame) -> DataFrame:
-        small = bounded_broadcast(current.select(F.col("node").alias("src"), "rank"))
+        small = send(current.select(F.col("node").alias("src"), "rank"))
         flow = (share.join(small, "src").groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
         return (nodes.join(flow, "node", "left")
@@ -89,5 +99,5 @@ def pagerank(edges: DataFrame, a: str, b: str, weight: str, damping: float = 0.8
         delta = (ranks.join(before.withColumnRenamed("rank", "_prev"), "node")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {rounds} rounds")
