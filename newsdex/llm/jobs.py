@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdex.llm import byte_bpe, decontaminate, language_id, line_dedup, minhash
+from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, language_id, line_dedup, minhash, perplexity,
+                         secret_scan)
 from newsdex.llm.batches import documents, tokenizer_file
 
 
@@ -57,3 +58,46 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     known = language_id.learn_dictionaries(docs.where(~held_out(4)))
     return (language_id.identify_languages(docs, known)
             .select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score", "accepted"))
+
+
+def _joined_spans(spans: str, *kinds: str) -> F.Column:
+    """``kind:start:end`` of the spans, comma-joined; only those of ``kinds``, if given."""
+    wanted = F.filter(spans, lambda s: s["kind"].isin(*kinds)) if kinds else F.col(spans)
+    return F.array_join(F.transform(wanted, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def _count_of(spans: str, kind: str) -> F.Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the credentials in its text, and how many of them look live: held by
+    few sources, unlike examples that are copied everywhere."""
+    named = ("assign", "access", "hex")
+    return secret_scan.find_secrets(documents(spark, folder)).select(
+        "doc_id", *[_count_of("secrets", k) for k in named],
+        F.sha2(_joined_spans("secrets", *named), 256).alias("base_sha256"),
+        _joined_spans("secrets").alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts that show boilerplate and noise, and whether to keep it: long
+    enough, without much repetition, and of usual perplexity for its language."""
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return perplexity.judge(documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("fluent")).alias("kept"), "bits")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability under a backoff model learned from the documents
+    that are not held out, next to a baseline that only counts words."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    learn = docs.where(~held_out(7)).select(F.coalesce("text", F.lit("")).alias("text"))
+    model = backoff_lm.BackoffModel(learn)
+    return backoff_lm.score_texts(docs, model).select(
+        "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        F.col("add_one").alias("base_score"), "score")
