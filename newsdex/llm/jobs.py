@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, language_id, line_dedup, minhash, perplexity,
-                         secret_scan)
+from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, disclosure, language_id, line_dedup,
+                         minhash, perplexity, secret_scan)
 from newsdex.llm.batches import documents, tokenizer_file
 
 
@@ -101,3 +101,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"),
         F.col("add_one").alias("base_score"), "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the addresses and numbers of persons in its text, and the words next to
+    them that would give them away."""
+    named = tuple(disclosure.PATTERNS)
+    return disclosure.find_disclosures(documents(spark, folder)).select(
+        "doc_id", *[_count_of("spans", k) for k in named],
+        F.sha2(_joined_spans("spans", *named), 256).alias("base_sha256"),
+        _joined_spans("spans").alias("spans"))
