@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, disclosure, language_id, line_dedup,
-                         minhash, perplexity, secret_scan)
+                         minhash, perplexity, secret_scan, substring_dedup)
 from newsdex.llm.batches import documents, tokenizer_file
 
 
@@ -111,3 +111,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[_count_of("spans", k) for k in named],
         F.sha2(_joined_spans("spans", *named), 256).alias("base_sha256"),
         _joined_spans("spans").alias("spans"))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of its text goes because the same 400 bytes occur elsewhere, and
+    a digest of the bytes that are left."""
+    return substring_dedup.drop_repeated(documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
