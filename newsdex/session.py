@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Dictionaries above these bounds are joined with a shuffle instead of a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -66,7 +67,11 @@ def size_columns(df: DataFrame) -> list:
     (``_bytes``) of ``df``, for a broadcast decision."""
     width = F.lit(16)
     for field in df.schema.fields:
-        if field.dataType.simpleString() == "string":
+        if isinstance(field.dataType, ArrayType):
+            item = field.dataType.elementType
+            fields = len(item) if isinstance(item, StructType) else 1
+            width = width + 8 * fields * F.greatest(F.size(field.name), F.lit(1))
+        elif field.dataType.simpleString() in ("string", "binary"):
             width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
         else:
             width = width + F.lit(8)
