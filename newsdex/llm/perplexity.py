@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from newsdex.llm.batches import keyed_text, stored
 from newsdex.llm.words import buffers
+from newsdex.session import bounded_broadcast
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -160,20 +161,19 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", band: float = BAND) -> DataFrame:
     """All columns of ``measure`` and ``fluent``: whether the perplexity is usual.
 
-    Each language has an upper and a lower bound for each size of text (short texts vary
-    more): ``band`` times the median deviation around the median. Null languages form a
-    class of their own. Texts without a perplexity are fluent.
+    Each language has an upper and a lower bound around its median. They narrow with the
+    square root of a text's length, as chance deviations do: ``band`` times the median of the
+    deviations, measured on that scale. Null languages form a class of their own. Texts
+    without a perplexity are fluent.
     """
-    table = stored(measure(docs, id_col, text_col, lang_col)
-                   .withColumn("size", F.floor(F.log2(F.greatest("n_bytes", F.lit(64))))),
-                   "perplexity")
-    key = ["lang", "size"]
-    middle = table.groupBy(key).agg(F.percentile_approx("bits", 0.5, 1000).alias("middle"))
-    spread = (table.join(F.broadcast(middle), key).groupBy(*key, "middle")
-              .agg(F.percentile_approx(F.abs(F.col("bits") - F.col("middle")), 0.5, 1000)
-                   .alias("spread")))
-    # At most a few dozen sizes for each language.
+    table = stored(measure(docs, id_col, text_col, lang_col), "perplexity")
+    # A row for each language; the join falls back to a shuffle if labels are no languages.
+    middle = bounded_broadcast(table.groupBy("lang").agg(
+        F.percentile_approx("bits", 0.5, 1000).alias("middle")))
     off = F.abs(F.col("bits") - F.col("middle"))
-    return (table.join(F.broadcast(spread), key, "left")
-            .withColumn("fluent", F.coalesce(
-                off <= band * F.greatest("spread", F.lit(LEAST_SPREAD)), F.lit(True))))
+    root = F.sqrt(F.greatest("n_bytes", F.lit(1)))
+    spread = stored(table.join(middle, "lang").groupBy("lang", "middle").agg(
+        F.percentile_approx(off * root, 0.5, 1000).alias("spread")), "bands")
+    usual = off <= band * F.greatest(F.col("spread") / root, F.lit(LEAST_SPREAD))
+    return (table.join(bounded_broadcast(spread), "lang", "left")
+            .withColumn("fluent", F.coalesce(usual, F.lit(True))))
