@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def stamp_time(stamp: Column) -> Column:
     """The stamp as a zone-free timestamp, or null unless it is 12 ASCII digits
     forming a real calendar minute."""
-    ok = F.coalesce(stamp.rlike("^[0-9]{12}$"), F.lit(False))
+    ok = F.coalesce(stamp.rlike(r"^[0-9]{12}\z"), F.lit(False))
 
     def part(start: int, length: int) -> Column:
         return F.substring(stamp, start, length).cast("int")

@@ -33,19 +33,20 @@ def normalise_labels(tokens: DataFrame) -> DataFrame:
         "label", F.when(label.isNull() | (label == ""), F.lit("O")).otherwise(label))
 
 
-def distinct_tokens(tokens: DataFrame, normalise: bool = True) -> DataFrame:
-    """Tagger output with exact repeats removed.
-
-    With ``normalise`` (for labelling rules) null and empty labels become ``O`` first,
-    so a token tagged twice with ``''`` and ``O`` is one token. Without it, rows are
-    compared exactly as given. The rows are hash-partitioned by ``article_id`` first;
-    the distinct and every later window then run inside those partitions without
-    another exchange.
+def distinct_tokens(tokens: DataFrame) -> DataFrame:
+    """Tagger output with one row for each token position, labels normalised.
+
+    An article that was tagged twice has several rows for a position. The first one counts,
+    by word, ``begin_pos``, ``end_pos``, then labelled before unlabelled, then label. The rows
+    are hash-partitioned by ``article_id`` first, so this and every later window run inside
+    those partitions without another exchange.
     """
-    rows = tokens.select(*TOKEN_COLUMNS)
-    if normalise:
-        rows = normalise_labels(rows)
-    return by_article(rows).distinct()
+    position = ["article_id", "part", "seg_no", "tok_no"]
+    rows = by_article(normalise_labels(tokens.select(*TOKEN_COLUMNS)))
+    first = F.min(F.struct("word", "begin_pos", "end_pos", (F.col("label") == "O").alias("none"),
+                           "label"))
+    return rows.groupBy(*position).agg(first.alias("_t")).select(
+        *position, "_t.word", "_t.begin_pos", "_t.end_pos", "_t.label")
 
 
 def keep_entity_tokens(tokens: DataFrame, order: tuple[str, ...] = TOKEN_ORDER) -> DataFrame:

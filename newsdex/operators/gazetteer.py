@@ -113,6 +113,9 @@ def phrase_occurrences(tokens: DataFrame, index: GazetteerIndex) -> DataFrame:
     """Every occurrence of every usable gazetteer entry: ``(article_id, part, seg_no,
     tok_no, n, key, label)`` with ``tok_no`` the first token. The n-gram candidates meet
     the entries in one join (broadcast when the entries were measured small)."""
+    if not index.lengths:
+        return tokens.where(F.lit(False)).select(*TOKEN_KEY, F.lit(0).alias("n"),
+                                                    F.lit("").alias("key"), F.lit("").alias("label"))
     lengths, longest = index.lengths, index.lengths[-1]
     seg = segment_window()
     ahead = tokens.select(*TOKEN_KEY, F.collect_list("word").over(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from newsdex.functions.text import body_segments, java_string_hash
 from newsdex.operators.aliases import build_aliases
-from newsdex.operators.chunks import chunk_tokens, distinct_tokens
+from newsdex.operators.chunks import chunk_tokens, distinct_tokens, normalise_labels
 from newsdex.operators.gazetteer import GazetteerIndex, tag_tokens
 from newsdex.operators.mentions import emit_mentions
 from newsdex.operators.postings import ARTICLE_CONSTANTS, article_constants, build_postings
@@ -98,7 +98,7 @@ def entity_postings(articles: DataFrame, gazetteer: DataFrame | None,
     if aliases is None:
         aliases = build_aliases(country_forms)
     if tagger is not None:
-        labelled = tagger(article_tokens(articles))
+        labelled = normalise_labels(tagger(article_tokens(articles)))
     else:
         labelled = tagged_article_tokens(articles, gazetteer_index or gazetteer)
     mentions = extract_mentions(labelled, carry=ARTICLE_CONSTANTS)

@@ -2,62 +2,57 @@
 
 Batches are contiguous runs of feed files in fetch order (file names sort by fetch
 hour). Each merge writes a new immutable table version (``newsdex.sources.versioned``)
-that is committed only after its rows are written; a rerun starts from the last
-committed version, so a stop before the commit, or rerunning a finished batch, changes
-nothing. Nothing is overwritten or deleted.
+that is committed only after its rows are written, together with the names of the feed
+files in it. A later run takes only files that no committed version has, so a stop before
+the commit or a second run changes nothing, and new files are taken in whenever they come.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdex.session import bounded_broadcast
 from newsdex.sources.versioned import VersionedFolder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Start = Callable[[DataFrame], DataFrame]
 
 
-def feed_groups(rows: DataFrame, n_batches: int, column: str = "src_file") -> list[tuple[str, str]]:
-    """Contiguous (first file, last file) ranges splitting the feed files into at most
-    ``n_batches`` batches. Only the file names reach the driver."""
-    files = [r[0] for r in rows.select(column).distinct().orderBy(column).collect()]
-    if not files:
-        return []
-    size = -(-len(files) // max(1, n_batches))
-    return [(files[i], files[min(i + size, len(files)) - 1]) for i in range(0, len(files), size)]
-
-
-def committed(spark: SparkSession, root: str) -> int:
-    """Number of the last committed version (0 when none)."""
-    return VersionedFolder(spark, root).latest_key() or 0
+def feed_groups(files: DataFrame, n_batches: int, column: str = "src_file") -> list[tuple[str, str]]:
+    """Contiguous (first file, last file) ranges that split feed files into at most
+    ``n_batches`` batches. Only the ends of the ranges reach the driver."""
+    tile = F.ntile(max(1, n_batches)).over(Window.orderBy(column))
+    ends = (files.select(column).withColumn("tile", tile).groupBy("tile")
+            .agg(F.min(column).alias("lo"), F.max(column).alias("hi")).orderBy("tile").collect())
+    return [(r["lo"], r["hi"]) for r in ends]
 
 
 def merge_in_batches(spark: SparkSession, rows: DataFrame, root: str, merge: Merge,
                      start: Start, n_batches: int = 4, column: str = "src_file",
                      stop_after: int | None = None) -> DataFrame:
-    """Fold ``rows`` into a table, one batch of feed files at a time.
+    """Fold the feed files that are not in the table yet into it, some at a time.
 
     ``start`` builds the table from the first batch, ``merge`` folds a batch into the
     previous version. ``stop_after`` ends the run early after that many merges (a
-    controlled stop); calling again resumes from the log.
+    controlled stop); calling again takes the remaining files.
     """
-    groups = feed_groups(rows, n_batches, column)
     versions = VersionedFolder(spark, root)
     done = versions.latest_key() or 0
     state = versions.read(done) if done else None
-    merges = 0
-    for version, (lo, hi) in enumerate(groups, start=1):
-        if version <= done:
-            continue
-        if stop_after is not None and merges >= stop_after:
-            break
-        batch = rows.where((F.col(column) >= lo) & (F.col(column) <= hi))
+    files = rows.select(column).distinct()
+    if done:
+        known = bounded_broadcast(versions.parts())
+        files = files.join(known, column, "left_anti")
+        rows = rows.join(known, column, "left_anti")
+    groups = feed_groups(files, n_batches, column)
+    for lo, hi in groups[:stop_after]:
+        inside = F.col(column).between(lo, hi)
+        batch = rows.where(inside)
+        done += 1
         table = start(batch) if state is None else merge(state, batch)
-        state = spark.read.parquet(versions.write(version, table))
-        merges += 1
-    if state is None:
-        return start(rows.limit(0))
-    return state
+        state = spark.read.parquet(versions.write(done, table, files.where(inside)))
+    return start(rows.limit(0)) if state is None else state

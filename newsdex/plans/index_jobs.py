@@ -102,15 +102,42 @@ def build_entity_postings(spark: SparkSession, folder: str, out: str | None = No
     return table
 
 
+def countries_in_order(files: DataFrame) -> DataFrame:
+    """Country rows of several files as one table: later files, by name, come after earlier
+    ones. ``ord`` is renumbered with the number of the file in front."""
+    names = F.broadcast(files.select("src_file").distinct().withColumn(
+        "_file", F.row_number().over(Window.orderBy("src_file"))))
+    return (files.join(names, "src_file")
+            .withColumn("ord", F.col("_file") * F.lit(1 << 32) + F.col("ord"))
+            .select("ord", "country", "forms", "extra"))
+
+
+def index_raw_files(spark: SparkSession, articles_path: str, countries_path: str,
+                    gazetteer: DataFrame, out_path: str | None = None) -> DataFrame:
+    """The postings of raw article CSV files, with raw country TSV files as the country
+    table. With ``out_path``, they are also written there as posting files."""
+    from newsdex.sources.feeds import read_article_csv, read_country_tsv
+    postings = pipeline.entity_postings(read_article_csv(spark, articles_path), gazetteer,
+                                        countries_in_order(read_country_tsv(spark, countries_path)))
+    if out_path:
+        write_posting_lines(postings, out_path)
+    return postings
+
+
 def run_index(spark: SparkSession, articles_path: str, gazetteer_path: str,
               countries_path: str, out_path: str) -> None:
-    """Entry point of the batch job: input tables in, posting files out (the output
-    folder must not exist)."""
+    """Entry point of the batch job: input in, posting files out (the output folder must
+    not exist). Articles and countries are Parquet tables, or raw files where their path
+    does not end in ``.parquet``: headerless CSV and tab-separated text."""
+    from newsdex.sources.feeds import read_article_csv, read_country_tsv
     from newsdex.sources.tables import read_table
-    postings = pipeline.entity_postings(read_table(spark, articles_path, "news_articles"),
-                                        read_table(spark, gazetteer_path, "gazetteer"),
-                                        read_table(spark, countries_path, "country_forms"))
-    write_posting_lines(postings, out_path)
+    articles = (read_table(spark, articles_path, "news_articles")
+                if articles_path.endswith(".parquet") else read_article_csv(spark, articles_path))
+    countries = (read_table(spark, countries_path, "country_forms")
+                 if countries_path.endswith(".parquet")
+                 else countries_in_order(read_country_tsv(spark, countries_path)))
+    gazetteer = read_table(spark, gazetteer_path, "gazetteer")
+    write_posting_lines(pipeline.entity_postings(articles, gazetteer, countries), out_path)
 
 
 def title_postings_once(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Raw feed files: headerless article CSV lines and the tab-separated country table."""
+"""Raw feed files: headerless article CSV files and tab-separated country tables."""
 
 from __future__ import annotations
 
@@ -8,41 +8,57 @@ from pyspark.sql import types as T
 
 from newsdex.schemas import ARTICLE_CSV
 
+# Quotes are doubled inside quoted fields, which may hold line breaks; a backslash is text.
+ARTICLE_CSV_OPTIONS = {"header": "false", "multiLine": "true", "quote": '"', "escape": '"',
+                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def read_article_csv(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     """Read headerless article CSV files (a path or glob) with a declared schema.
 
     Columns 0, 3 and 4 are title, stamp and body; 1 and 2 are carried as ``field1`` and
-    ``field2``. A line has no id of its own, so ``article_id`` is a content hash of the
-    file name and the five fields, made unique among identical lines of the same file by
-    their rank: a deterministic id that survives task retries.
+    ``field2``. Empty and missing fields are null, further ones are dropped. A record has no
+    id of its own, so ``article_id`` is a hash of its five fields and its number among equal
+    records: the same for the same records, whatever their files or order.
     """
-    reader = spark.read.schema(ARTICLE_CSV).option("header", False)
-    for key, value in csv_options.items():
+    reader = spark.read.schema(ARTICLE_CSV)
+    for key, value in {**ARTICLE_CSV_OPTIONS, **csv_options}.items():
         reader = reader.option(key, value)
-    raw = reader.csv(path).withColumn("src_file", F.col("_metadata.file_name"))
-    content = F.xxhash64("src_file", "title", "field1", "field2", "stamp", "body")
-    keyed = raw.withColumn("_h", content)
-    rank = F.row_number().over(Window.partitionBy("_h").orderBy("_h"))
+    fields = [f.name for f in ARTICLE_CSV]
+    raw = reader.csv(path).select(
+        F.col("_metadata.file_name").alias("src_file"),
+        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in fields])
+    # Null and text must differ in the hash, wherever they stand.
+    keyed = raw.withColumn("_h", F.xxhash64(F.to_json(F.struct(*fields))))
+    rank = F.row_number().over(Window.partitionBy("_h").orderBy("src_file"))
     return (keyed.withColumn("article_id", F.xxhash64("_h", rank))
             .withColumn("fetched_at", F.lit(None).cast(T.TimestampNTZType()))
-            .select("article_id", "src_file", "fetched_at", "title", "field1", "field2",
-                    "stamp", "body"))
+            .select("article_id", "src_file", "fetched_at", *fields))
 
 
 def read_country_tsv(spark: SparkSession, path: str, country_col: str = "Country",
                      forms_col: str = "PeopleOrAdjective") -> DataFrame:
-    """Read the tab-separated country table by header name.
+    """Read tab-separated country tables by the column names in their first lines.
 
-    Lines with more fields than the header are tolerated (the extra fields are
-    dropped). ``ord`` is the line number among the data lines, from 1, which decides
-    which country wins a contested alias. The table is a small dictionary read as one
-    split, so numbering it in one partition is cheap.
+    Returns ``src_file``, ``ord``, ``country``, ``forms`` and ``extra`` (always null). Each file
+    may have its columns in another order. Fields beyond the header are dropped, missing and
+    empty ones are null, and nothing is trimmed. ``ord`` numbers the lines of a file from 1,
+    without empty ones; it decides which country wins a contested alias. The files are small
+    dictionaries, each read as a whole.
     """
-    raw = (spark.read.option("header", True).option("sep", "\t").option("mode", "PERMISSIVE")
-           .option("encoding", "UTF-8").csv(path))
-    numbered = raw.coalesce(1).withColumn("_i", F.monotonically_increasing_id())
-    ordered = numbered.withColumn("ord", F.row_number().over(Window.orderBy("_i")).cast("long"))
-    return ordered.select("ord", F.col(country_col).alias("country"),
-                          F.col(forms_col).alias("forms"),
-                          F.lit(None).cast("string").alias("extra"))
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("src_file"), F.split("value", r"\r?\n").alias("lines"))
+    filled = F.filter(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))),
+                      lambda line: line != "")
+    rows = files.select("src_file", F.split(F.col("lines")[0], "\t").alias("names"),
+                        F.posexplode(filled).alias("_i", "line"))
+    cells = F.split("line", "\t")
+
+    def field(name: str):
+        at = F.array_position("names", F.lit(name)).cast("int")
+        value = F.when(at > 0, F.get(cells, at - 1))
+        return F.when(value != "", value)
+
+    return rows.select("src_file", (F.col("_i") + 1).cast("long").alias("ord"),
+                       field(country_col).alias("country"), field(forms_col).alias("forms"),
+                       F.lit(None).cast("string").alias("extra"))

@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     data/k=<key>/a=<attempt>/      the rows of one write (Parquet)
-    commits/k=<key>/t=<ns>-a=<attempt>/   an empty marker, written after the data
+    commits/k=<key>/t=<ns>-a=<attempt>/   a marker, written after the data
 
 A write goes to a fresh attempt folder and is committed by its marker; readers take, for
 each key, the attempt of the latest commit. Replaying a write (a streaming epoch after a
@@ -39,12 +39,16 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
 
-    def write(self, key: int, df: DataFrame) -> str:
+    def write(self, key: int, df: DataFrame, parts: DataFrame | None = None) -> str:
+        """Write and commit a version. ``parts`` are rows to keep with the commit, such as
+        the names of the input files in it."""
         attempt = uuid.uuid4().hex[:16]
         path = f"{self.root}/data/k={key}/a={attempt}"
         df.write.mode("errorifexists").parquet(path)
         marker = f"{self.root}/commits/k={key}/t={time.time_ns():020d}-a={attempt}"
-        self.spark.createDataFrame([], "c int").coalesce(1).write.mode("errorifexists").parquet(marker)
+        if parts is None:
+            parts = self.spark.createDataFrame([], "c int")
+        parts.coalesce(1).write.mode("errorifexists").parquet(marker)
         return path
 
     def committed(self) -> dict[int, str]:
@@ -59,6 +63,12 @@ class VersionedFolder:
                 out[key] = marks[-1].split("-a=")[-1]
         return out
 
+    def parts(self) -> DataFrame | None:
+        """The rows kept with the latest commit of every version, or None without versions."""
+        marks = [f"{self.root}/commits/k={k}/" + max(
+            _children(self.spark, f"{self.root}/commits/k={k}")) for k in self.committed()]
+        return self.spark.read.parquet(*marks) if marks else None
+
     def keys(self) -> list[int]:
         return sorted(self.committed())
 

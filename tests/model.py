@@ -79,17 +79,14 @@ def tag(words, entries, lengths):
 def keep_and_chunk(toks, max_gap=1):
     """toks: list of (tok_no, word, begin, end, label). Returns kept rows with
     (tok_no, word, begin, end, label, chunk_no, chunk_label), sequentially."""
-    kept, flag = [], 0
-    for tok in toks:
-        _, word, _, _, label = tok
-        if label != "O":
-            flag += 1
-            kept.append(tok)
-        elif capitalised(word) and flag > 0:
-            kept.append(tok)
-            flag += 1
-        elif not capitalised(word):
-            flag = 0
+    def carried(i):
+        """The nearest earlier token that is labelled or not capitalised is labelled."""
+        deciding = [label != "O" for _, word, _, _, label in toks[:i]
+                    if label != "O" or not capitalised(word)]
+        return bool(deciding) and deciding[-1]
+
+    kept = [tok for i, tok in enumerate(toks)
+            if tok[4] != "O" or (capitalised(tok[1]) and carried(i))]
     out, chunk_no, c_label, c_end = [], -1, None, None
     for tok in kept:
         tok_no, word, begin, end, label = tok
@@ -194,21 +191,19 @@ def postings(articles, gazetteer_rows, country_rows):
     return bag
 
 
-def tagger_segments(rows, normalise=True):
+def tagger_segments(rows):
     """Tagged token rows -> {(article_id, part, seg_no): [(tok_no, word, begin, end, label)]}
-    with exact repeats removed (after label normalisation when ``normalise``)."""
-    seen = set()
-    segs = {}
+    with one token for each tok_no: the first by word, offsets, labelled, label."""
+    found = {}
     for article_id, part, seg_no, tok_no, word, begin, end, label in rows:
-        if normalise and not label:
-            label = "O"
-        key = (article_id, part, seg_no, tok_no, word, begin, end, label)
-        if key in seen:
-            continue
-        seen.add(key)
-        segs.setdefault((article_id, part, seg_no), []).append((tok_no, word, begin, end, label))
-    for toks in segs.values():
-        toks.sort(key=lambda x: (x[0], x[1], x[2], x[3], "" if x[4] is None else x[4]))
+        label = label or "O"
+        found.setdefault((article_id, part, seg_no, tok_no), set()).add(
+            (word.encode(), begin, end, label == "O", label))
+    segs = {}
+    for (article_id, part, seg_no, tok_no), tokens_here in sorted(found.items()):
+        word, begin, end, _, label = min(tokens_here)
+        segs.setdefault((article_id, part, seg_no), []).append(
+            (tok_no, word.decode(), begin, end, label))
     return segs
 
 

@@ -154,6 +154,76 @@ def test_batch_merge_resumes_after_stop(spark):
     assert Counter(tuple(r) for r in rerun.collect()) == expected
 
 
+@pytest.mark.parametrize("query", ["upsert", "refresh"])
+def test_new_feed_files_are_taken_in_later(spark, query):
+    """Half of the feed, then all of it, then all of it again equals one run over all."""
+    root = tempfile.mkdtemp(prefix="newsdex-later-")
+    articles = Tables(spark, data_dir("sf0.001")).news_articles
+    half = articles.select("src_file").distinct().orderBy(F.xxhash64("src_file")).limit(20)
+    for name in ("gazetteer", "country_forms"):
+        getattr(Tables(spark, data_dir("sf0.001")), name).write.parquet(f"{root}/half/{name}.parquet")
+    articles.join(half, "src_file", "left_semi").write.parquet(f"{root}/half/news_articles.parquet")
+    job = {"upsert": quality_jobs.upsert_articles,
+           "refresh": quality_jobs.refresh_postings_for_recrawls}[query]
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    want = rows(job(spark, data_dir("sf0.001")))
+    assert rows(job(spark, f"{root}/half", root=f"{root}/table")) != want
+    for _ in range(2):
+        assert rows(job(spark, data_dir("sf0.001"), root=f"{root}/table")) == want
+
+
+def test_exact_ends_and_delays(spark):
+    """Made-up rows: stamps and lines with a line end after them, and a summer clock change."""
+    from newsdex.functions.stamps import is_valid_stamp
+    from newsdex.operators.quality import delay_hours
+    from newsdex.sources.posting_files import parse_posting_lines
+    df = spark.createDataFrame([("201603311450",), ("201603311450\n",)], "stamp string")
+    assert [r[0] for r in df.select(is_valid_stamp(F.col("stamp"))).collect()] == [True, False]
+    df = spark.createDataFrame([("a&&1&&201603311450\r",), ("a&&1&&201603311450\r\r",)], "value string")
+    assert [r.valid for r in parse_posting_lines(df).collect()] == [True, False]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        row = spark.sql("select timestamp_ntz'2016-03-27 06:30:00' a, timestamp_ntz'2016-03-26 23:00:00' b")
+        assert row.select(delay_hours(F.col("a"), F.col("b"))).first()[0] == 7.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_one_row_for_each_tagged_token(spark, folder):
+    from newsdex.plans import tagger_jobs
+    key = ["article_id", "part", "seg_no", "tok_no"]
+    for job in (tagger_jobs.chunk_tagged_tokens, tagger_jobs.chunk_tagged_tokens_loose):
+        rows = job(spark, data_dir(folder))
+        assert rows.count() == rows.select(*key).distinct().count()
+
+
+def test_tagger_labels_are_normalised(spark):
+    """A made-up article; null and empty labels of a tagger name nothing."""
+    from newsdex.operators import pipeline
+    article = spark.sql("select 1L article_id, 'Anna' title, '201603311450' stamp, 'Anna Berg kam' body")
+    countries = Tables(spark, data_dir("sf0.001")).country_forms
+
+    def count(label):
+        def tagger(tokens):
+            return tokens.withColumn("label", F.lit(label).cast("string"))
+        return pipeline.entity_postings(article, None, countries, tagger=tagger).count()
+
+    assert count(None) == count("") == count("O") == 0
+    assert count("PERSON") > 0
+
+
+def test_graph_of_a_long_path(spark):
+    edges = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {r.component for r in connected_components(edges, "a", "b").collect()} == {0}
+    with pytest.raises(RuntimeError):
+        pagerank(edges.withColumn("w", F.lit(1.0)), "a", "b", "w", max_rounds=5)
+
+
 def test_posting_lines_round_trip_and_parse(spark):
     path = data_dir("sf0.001")
     postings = index_jobs.build_entity_postings(spark, path)
@@ -182,7 +252,8 @@ def test_postings_csv_round_trip_keeps_empty_and_null(spark):
     # Made-up rows with quotes, separators, line breaks, empty strings and nulls.
     rows = [(1, 0, "body", 'Er sagte "ja"', "PERSON", -5, "201603311450"),
             (2, None, "title", "a,b", "", 7, None), (3, 1, "country", "line\nbreak", None, 0, ""),
-            (4, 2, "body", "", "O", 1, "201601010000")]
+            (4, 2, "body", "", "O", 1, "201601010000"),
+            (5, 2, "body", "  padded ", "O", 1, " 201601010000 "), (6, 2, "body", "end\r", "O", 1, "\t")]
     schema = ("article_id bigint, seg_no int, origin string, term string, label string, "
               "title_key int, stamp string")
     df = spark.createDataFrame(rows, schema)
@@ -200,10 +271,11 @@ def test_feed_readers(spark):
     with open(os.path.join(folder, "feed-20160331-14.csv"), "w", encoding="utf-8") as fh:
         fh.write('Titel A,x,y,201603311450,Erster Satz. Zweiter\n')
         fh.write('Titel A,x,y,201603311450,Erster Satz. Zweiter\n')
-        fh.write('"Titel, B",,,201603311451,Text\n')
+        fh.write('"Titel, B",,,201603311451,"Text mit ""Zitat""\nund  Umbruch "\n')
     arts = read_article_csv(spark, os.path.join(folder, "*.csv")).collect()
     assert len(arts) == 3 and len({a.article_id for a in arts}) == 3
     assert {a.title for a in arts} == {"Titel A", "Titel, B"}
+    assert 'Text mit "Zitat"\nund  Umbruch ' in {a.body for a in arts}
     tsv = os.path.join(folder, "countries.tsv")
     with open(tsv, "w", encoding="utf-8") as fh:
         fh.write("Country\tPeopleOrAdjective\n")
