@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from newsdex.llm.batches import keyed_text, stored
+from newsdex.session import bounded_broadcast
 
+SENT_BYTES = 64 << 20
 WHITE = " \t\n\r\x0b\x0c"
 _OUT = "key binary, doc_id long, line int, n_docs long"
 _ARROW = pa.schema([("key", pa.binary()), ("doc_id", pa.int64()), ("line", pa.int32()),
@@ -162,8 +164,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A null text is one empty line. Rows without an id keep all lines and count nowhere.
     Rows that repeat an id count as one document and lose the same line numbers.
     """
-    keep = keep_bitmaps(keyed_text(docs, id_col, text_col), min_chars, min_docs)
+    keep = stored(keep_bitmaps(keyed_text(docs, id_col, text_col), min_chars, min_docs), "bitmaps")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("docs"))
     text = F.coalesce(F.col("docs")[text_col], F.lit(""))
-    return (rows.join(keep, "doc_id", "left")
+    # Small bitmaps go to the texts; only a larger table makes the texts move.
+    return (rows.join(bounded_broadcast(keep, max_bytes=SENT_BYTES), "doc_id", "left")
             .select("docs", _cut(text, "keep").alias("cut")).select("docs", "cut.*"))
