@@ -131,18 +131,25 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str = "text"
     pairs = (near.groupBy("entity", "term")
              .agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("ways"))
              .where(F.col("ways") >= min_contexts))
-    pairs = stored(pairs, "revealing")
     seen = entities.groupBy(F.lower("match").alias("entity")).agg(
         F.count_distinct("row").alias("n_entity"))
+    n_docs = F.lit(float(max(2, docs.count())))
+
+    def share(n_term: str) -> Column:
+        return (F.log2(F.col("both") * n_docs / (F.col(n_term) * F.col("n_entity")))
+                / F.log2(n_docs / F.col("n_entity")))
+
+    # Documents with the word near any entity are some of all that have it, so they give an
+    # upper bound of the share. Common words go here, before the whole corpus is counted.
+    close = near.groupBy("term").agg(F.count_distinct("row").alias("n_near"))
+    pairs = stored(pairs.join(close, "term").join(seen, "entity")
+                   .where(share("n_near") >= threshold), "revealing")
     wanted = bounded_broadcast(pairs.select("term").distinct())
     words = docs.select(F.explode(F.array_distinct(
         F.split(F.lower(F.col(text_col)), r"[^\p{L}]+"))).alias("term"))
     spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(
         F.count("*").alias("n_term"))
-    n_docs = F.lit(float(max(2, docs.count())))
-    share = (F.log2(F.col("both") * n_docs / (F.col("n_term") * F.col("n_entity")))
-             / F.log2(n_docs / F.col("n_entity")))
-    strong = (pairs.join(spread, "term").join(seen, "entity").withColumn("share", share)
+    strong = (pairs.join(spread, "term").withColumn("share", share("n_term"))
               .where(F.col("share") >= threshold).select("entity", "term", "share"))
     return (near.join(strong, ["entity", "term"]).groupBy("row", "start", "end")
             .agg(F.max("share").alias("share")))
