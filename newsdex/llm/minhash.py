@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdex.llm.batches import keyed_text, stored
@@ -104,6 +104,56 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int, size: int = SHINGL
     return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` of those buckets that are not all in the group of their leader ``a``.
+
+    Adds ``part``, the group of the member, and ``home``, the one of the leader.
+    """
+    member = (members.withColumnRenamed("a", "leader")
+              .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("part", F.coalesce("component", "doc_id")).drop("component"))
+    home = member.where("leader = doc_id").select("band", F.col("part").alias("home"))
+    member = member.join(home, "band")
+    return member.join(member.where("part <> home").select("band").distinct(), "band", "left_semi")
+
+
+def lone_shingles(texts: DataFrame, ids: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """``doc_id`` and ``lone``: how many shingles of a document no other one of ``ids`` has."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, shingles in zip(batch["doc_id"], shingle_sets(batch["text"], size)):
+                yield pa.record_batch([pa.repeat(doc_id, len(shingles)),
+                                       pa.array(shingles.view(np.int64))],
+                                      names=["doc_id", "shingle"])
+
+    return (texts.join(bounded_broadcast(ids), "doc_id", "left_semi").select("doc_id", "text")
+            .mapInArrow(spread, "doc_id long, shingle long")
+            .groupBy("shingle").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("n"))
+            .where("n = 1").groupBy("doc_id").agg(F.count("*").alias("lone")))
+
+
+def possible_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a bucket, one of them outside the group of the leader, that may
+    still be linked.
+
+    A pair shares at most the smaller of its two ``common`` counts, which bounds its
+    similarity. Members that no partner of the bucket can be similar enough to go first.
+    """
+    def enough(common: Column, total: Column) -> Column:
+        return (100 + percent) * common >= percent * total
+
+    least = members.groupBy("band").agg(F.min("n").alias("least"))
+    members = stored(members.join(least, "band")
+                     .where(enough(F.col("common"), F.col("n") + F.col("least"))), "possible")
+    x = members.where("part <> home").select(
+        "band", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n", "common")])
+    return (members.join(x, "band").where("part <> x_part")
+            .where(enough(F.least("common", "x_common"), F.col("n") + F.col("x_n")))
+            .select(F.least("x_doc_id", "doc_id").alias("a"),
+                    F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 80, size: int = SHINGLE) -> DataFrame:
     """Group documents that near-duplicate links connect.
@@ -116,9 +166,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component. Of rows that repeat an id, each is judged by its own text.
 
     Equal shingle sets are merged first, so copies cost one row each. In every band, each
-    document is compared with the smallest id of its bucket. That connects nearly all of a
-    large bucket with few comparisons. Members that are still apart afterwards are compared
-    with all others of the bucket outside their group, so no candidate pair goes unchecked.
+    document is compared with the smallest id of its bucket, and where that leaves members
+    apart, with the one that has the most in common with others. That connects nearly all of
+    a large bucket with few comparisons. Members that are still apart are compared with all
+    others of the bucket outside their group, but for pairs that have too few common shingles
+    for a link, whatever these are. So no link between candidates is lost.
     """
     texts = keyed_text(docs, id_col, text_col)
     table = stored(sketches(texts, size), "sketches")
@@ -134,20 +186,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(confirm(pairs, texts, percent, size), "links")
     groups = connected_components(links, "a", "b")
 
-    # Members of a bucket that are not in the group of its leader.
-    shared = buckets.join(leaders, "band")
-    member = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "a", "doc_id", F.coalesce("component", "doc_id").alias("part")))
-    lead = member.where("a = doc_id").select("band", F.col("part").alias("home"))
-    member = stored(member.join(lead, "band"), "members")
-    apart = member.where("part <> home").select("band", F.col("doc_id").alias("x"),
-                                                F.col("part").alias("x_part"))
-    rest = (member.where("a <> doc_id").join(apart, "band").where("part <> x_part")
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(confirm(rest, texts, percent, size), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b")
+    split = stored(split_buckets(buckets.join(leaders, "band"), groups), "split")
+    if not split.isEmpty():
+        sizes = first.groupBy("doc_id").agg(F.min("n_shingles").alias("n"), F.count("*").alias("rows"),
+                                            F.max("n_shingles").alias("most"))
+        lone = lone_shingles(texts, split.select("doc_id").distinct(), size)
+        # Rows that share an id are not told apart here, so all their shingles may be common.
+        common = F.when(F.col("rows") == 1, F.col("n") - F.coalesce("lone", F.lit(0))).otherwise(
+            F.col("most")).alias("common")
+        split = stored(split.join(sizes, "doc_id").join(lone, "doc_id", "left")
+                       .select("band", "leader", "doc_id", "part", "n", common), "members")
+        centres = split.groupBy("band").agg(F.max_by(
+            F.struct("doc_id", "part"), F.struct(F.col("common") / F.col("n"), "doc_id")).alias("centre"))
+        tried = (split.join(centres, "band").where("part <> centre.part")
+                 .select(F.least("doc_id", "centre.doc_id").alias("a"),
+                         F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
+        links = links.unionByName(stored(confirm(tried, texts, percent, size), "centre-links"))
+        groups = connected_components(links, "a", "b")
+
+        rest = possible_pairs(split_buckets(split.drop("part").withColumnRenamed("leader", "a"),
+                                            groups), percent)
+        more = stored(confirm(rest, texts, percent, size), "more-links")
+        if not more.isEmpty():
+            groups = connected_components(links.unionByName(more), "a", "b")
 
     named = (sets.join(groups.withColumnRenamed("node", "first"), "first", "left")
              .select("content", F.coalesce("component", "first").alias("component")))
