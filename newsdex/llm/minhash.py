@@ -25,6 +25,8 @@ from newsdex.session import bounded_broadcast
 # 24 bands of 5: a pair at 0.85 is missed by all bands once in 10^6 times.
 BANDS, ROWS = 24, 5
 CIRCLE = 1 << 20
+# Bits in which two sets are compared before their texts are.
+PARITY_BITS = 1024
 _FACTORS = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, ROWS + 1, dtype=np.uint64)
 
 
@@ -52,10 +54,21 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
                ).astype(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` parts of the hash range, whether it has an odd number of
+    the shingles, packed into 64-bit values.
+
+    Two sets differ in at least as many shingles as their parities do in bits.
+    """
+    parts = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(parts, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def sketches(texts: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (digest of the shingle set) and ``bands``.
+    """``doc_id``, ``n_shingles``, ``content`` (digest of the shingle set), ``bands`` and
+    ``parity``.
 
-    ``content`` and ``bands`` are null for a text without words.
+    The last three are null for a text without words.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,11 +79,12 @@ def sketches(texts: DataFrame, size: int = SHINGLE) -> DataFrame:
                  pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
                            for s in sets], pa.binary()),
                  pa.array([band_keys(signature(s)) if len(s) else None for s in sets],
-                          pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "content", "bands"])
+                          pa.list_(pa.int64())),
+                 pa.array([parity(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "content", "bands", "parity"])
 
-    return texts.mapInArrow(
-        sketch, "doc_id long, n_shingles long, content binary, bands array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, content binary, "
+                                    "bands array<long>, parity array<long>")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int, size: int = SHINGLE) -> DataFrame:
@@ -127,7 +141,7 @@ def lone_shingles(texts: DataFrame, ids: DataFrame, size: int = SHINGLE) -> Data
                                        pa.array(shingles.view(np.int64))],
                                       names=["doc_id", "shingle"])
 
-    return (texts.join(bounded_broadcast(ids), "doc_id", "left_semi").select("doc_id", "text")
+    return (texts.join(ids, "doc_id", "left_semi").select("doc_id", "text")
             .mapInArrow(spread, "doc_id long, shingle long")
             .groupBy("shingle").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("n"))
             .where("n = 1").groupBy("doc_id").agg(F.count("*").alias("lone")))
@@ -137,8 +151,9 @@ def possible_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of a bucket, one of them outside the group of the leader, that may
     still be linked.
 
-    A pair shares at most the smaller of its two ``common`` counts, which bounds its
-    similarity. Members that no partner of the bucket can be similar enough to go first.
+    A pair shares at most the smaller of its two ``common`` counts, and differs in at least as
+    many shingles as the ``parity`` values do in bits. Both bound its similarity. Members that
+    no partner of the bucket can be similar enough to go first.
     """
     def enough(common: Column, total: Column) -> Column:
         return (100 + percent) * common >= percent * total
@@ -147,9 +162,14 @@ def possible_pairs(members: DataFrame, percent: int) -> DataFrame:
     members = stored(members.join(least, "band")
                      .where(enough(F.col("common"), F.col("n") + F.col("least"))), "possible")
     x = members.where("part <> home").select(
-        "band", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n", "common")])
+        "band", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "part", "n", "common", "parity")])
+    total = F.col("n") + F.col("x_n")
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("x_parity")[i]))
+                 for i in range(PARITY_BITS // 64))
+    alike = (100 + percent) * (total - differ) >= 2 * percent * total
     return (members.join(x, "band").where("part <> x_part")
-            .where(enough(F.least("common", "x_common"), F.col("n") + F.col("x_n")))
+            .where(enough(F.least("common", "x_common"), total))
+            .where(F.coalesce(alike, F.lit(True)))
             .select(F.least("x_doc_id", "doc_id").alias("a"),
                     F.greatest("x_doc_id", "doc_id").alias("b")).distinct())
 
@@ -169,8 +189,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document is compared with the smallest id of its bucket, and where that leaves members
     apart, with the one that has the most in common with others. That connects nearly all of
     a large bucket with few comparisons. Members that are still apart are compared with all
-    others of the bucket outside their group, but for pairs that have too few common shingles
-    for a link, whatever these are. So no link between candidates is lost.
+    others of the bucket outside their group, but for pairs whose counts and parities rule a
+    link out. So no link between candidates is lost.
     """
     texts = keyed_text(docs, id_col, text_col)
     table = stored(sketches(texts, size), "sketches")
@@ -188,14 +208,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     split = stored(split_buckets(buckets.join(leaders, "band"), groups), "split")
     if not split.isEmpty():
-        sizes = first.groupBy("doc_id").agg(F.min("n_shingles").alias("n"), F.count("*").alias("rows"),
-                                            F.max("n_shingles").alias("most"))
-        lone = lone_shingles(texts, split.select("doc_id").distinct(), size)
-        # Rows that share an id are not told apart here, so all their shingles may be common.
+        apart = bounded_broadcast(split.select("doc_id").distinct())
+        sizes = first.join(apart, "doc_id", "left_semi").groupBy("doc_id").agg(
+            F.min("n_shingles").alias("n"), F.count("*").alias("rows"),
+            F.max("n_shingles").alias("most"), F.min("parity").alias("parity"))
+        lone = lone_shingles(texts, apart, size)
+        # Rows that share an id are not told apart here, so all their shingles may be common
+        # and their parity is unknown.
         common = F.when(F.col("rows") == 1, F.col("n") - F.coalesce("lone", F.lit(0))).otherwise(
             F.col("most")).alias("common")
         split = stored(split.join(sizes, "doc_id").join(lone, "doc_id", "left")
-                       .select("band", "leader", "doc_id", "part", "n", common), "members")
+                       .select("band", "leader", "doc_id", "part", "n", common,
+                               F.when(F.col("rows") == 1, F.col("parity")).alias("parity")),
+                       "members")
         centres = split.groupBy("band").agg(F.max_by(
             F.struct("doc_id", "part"), F.struct(F.col("common") / F.col("n"), "doc_id")).alias("centre"))
         tried = (split.join(centres, "band").where("part <> centre.part")

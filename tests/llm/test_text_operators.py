@@ -207,3 +207,13 @@ def test_noise_has_unusual_perplexity(spark):
     noise = ["".join(rng.choice("#%&XQZ19 ") for _ in range(900)) for _ in range(3)]
     rows = perplexity.judge(documents(spark, [prose(i, 150) for i in range(200)] + noise)).collect()
     assert {r.doc_id for r in rows if not r.fluent} == {200, 201, 202}
+
+
+def test_parities_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for size, changed in [(1, 1), (150, 0), (150, 12), (5000, 900)]:
+        a = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed).astype(np.uint64)])
+        bits = sum(int(x).bit_count() for x in (minhash.parity(a) ^ minhash.parity(b)).view(np.uint64))
+        assert bits <= 2 * changed
+        assert changed == 0 or bits > 0
