@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdex.llm.batches import stored
-from newsdex.session import bounded_broadcast
 
 # A match can only begin where a run of its first characters begins, or where the match
 # before it ended (\G). Possessive quantifiers keep the search linear in long runs.
@@ -140,15 +139,14 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str = "text"
                 / F.log2(n_docs / F.col("n_entity")))
 
     # Documents with the word near any entity are some of all that have it, so they give an
-    # upper bound of the share. Common words go here, before the whole corpus is counted.
+    # upper bound of the share. Most pairs go here, before they meet the counts of the corpus.
     close = near.groupBy("term").agg(F.count_distinct("row").alias("n_near"))
     pairs = stored(pairs.join(close, "term").join(seen, "entity")
                    .where(share("n_near") >= threshold), "revealing")
-    wanted = bounded_broadcast(pairs.select("term").distinct())
     words = docs.select(F.explode(F.array_distinct(
         F.split(F.lower(F.col(text_col)), r"[^\p{L}]+"))).alias("term"))
-    spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("n_term"))
+    # Counted where the texts are read, so each word is sent once per task, however common.
+    spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
     strong = (pairs.join(spread, "term").withColumn("share", share("n_term"))
               .where(F.col("share") >= threshold).select("entity", "term", "share"))
     return (near.join(strong, ["entity", "term"]).groupBy("row", "start", "end")
