@@ -8,6 +8,7 @@ items share are checked token by token along the whole overlap, with changed wor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from newsdex.llm.batches import keyed_text
 from newsdex.llm.words import NOT_ALPHANUMERIC, window_hashes, word_hashes
 
-# Offsets that each mask reads. Items shorter than a mask are matched as a whole.
-MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 9), (0, 1, 3, 4, 5, 10))
+# Offsets that each mask reads. Wherever the changed words of a passage of 12 or more tokens
+# stand, one of the masks fits between them as long as 80% of the tokens are equal.
+MASKS = ((0, 2, 3, 5, 9, 10), (0, 1, 2, 4, 5, 6), (0, 1, 3, 6, 9, 10))
 MIN_TOKENS = 12
-MIN_SIMILARITY = 0.8
+# Equal tokens that make up for a changed one: a similarity of 80%.
+EQUAL_PER_CHANGED = 4
 # Benchmark items are compared in blocks of this many characters, however many there are.
 BLOCK_CHARS = 16 << 20
 
@@ -35,6 +38,18 @@ def _seeds(words: np.ndarray, first: np.ndarray, mask: tuple[int, ...]):
     return at, hashes[at]
 
 
+def short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for items of fewer than 12 tokens, which are matched as a whole.
+
+    The item is cut into two blocks more than it may have changed tokens, so two are equal.
+    """
+    changed = size // (EQUAL_PER_CHANGED + 1)
+    if not changed:
+        return [tuple(range(size))]
+    blocks = np.array_split(np.arange(size), changed + 2)
+    return [tuple(np.concatenate(pair).tolist()) for pair in combinations(blocks, 2)]
+
+
 class SeedIndex:
     """Seeds of a block of benchmark items, and the check of a hit."""
 
@@ -43,12 +58,12 @@ class SeedIndex:
         self.words, self.first = word_hashes(pa.array([t for _, t in items], pa.string()),
                                              NOT_ALPHANUMERIC)
         sizes = np.diff(self.first)
-        short = {int(n) for n in sizes if 0 < n <= max(m[-1] for m in MASKS)}
+        short = sorted({int(n) for n in sizes if 0 < n < MIN_TOKENS})
         self.tables = []
-        for mask in [*MASKS, *(tuple(range(n)) for n in sorted(short))]:
+        for mask, size in [*((m, 0) for m in MASKS), *((m, n) for n in short for m in short_masks(n))]:
             at, seeds = _seeds(self.words, self.first, mask)
-            if mask not in MASKS:
-                whole = np.isin(at, self.first[:-1][sizes == len(mask)])
+            if size:
+                whole = np.isin(at, self.first[:-1][sizes == size])
                 at, seeds = at[whole], seeds[whole]
             order = np.argsort(seeds, kind="stable")
             bits = np.zeros(1 << 20, bool)
@@ -72,18 +87,25 @@ class SeedIndex:
 
     def overlap(self, words: np.ndarray, first: np.ndarray, row: int, item: int,
                 shift: int) -> tuple[int, int, int]:
-        """Best stretch along a shift: its first token in the row, length and equal tokens.
+        """Longest passage along a shift: its first token in the row, length and equal tokens.
 
-        Equal tokens count 1 and changed ones -4, which is 0 at a similarity of 0.8.
+        It is the whole item or begins and ends with equal tokens, and 80% of it are equal:
+        equal tokens count 1 and changed ones -4, and the sum is not negative.
         """
         lo = max(int(self.first[item]), int(first[row]) - shift)
         hi = min(int(self.first[item + 1]), int(first[row + 1]) - shift)
         same = self.words[lo:hi] == words[lo + shift:hi + shift]
-        cost = MIN_SIMILARITY / (1 - MIN_SIMILARITY)
-        total = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -cost))])
-        gain = total - np.minimum.accumulate(total)
-        end = int(np.argmax(gain))
-        begin = int(np.argmin(total[:end + 1]))
+        total = np.concatenate([[0], np.cumsum(np.where(same, 1, -EQUAL_PER_CHANGED))])
+        begin, end = 0, hi - lo
+        if total[-1] < 0 or end < self.first[item + 1] - self.first[item]:
+            ends = np.flatnonzero(same) + 1
+            if not len(ends):
+                return 0, 0, 0
+            # For each end, the first equal token before which the sum was not higher.
+            lowest = np.minimum.accumulate(np.where(same, total[:-1], len(total)))
+            begins = np.searchsorted(-lowest, -total[ends])
+            longest = int(np.argmax(ends - begins))
+            begin, end = int(begins[longest]), int(ends[longest])
         return lo + shift + begin - int(first[row]), end - begin, int(same[begin:end].sum())
 
 
@@ -97,9 +119,9 @@ def _search(index: SeedIndex, min_tokens: int):
                 at, n, equal = index.overlap(words, first, row, item, shift)
                 size = int(index.first[item + 1] - index.first[item])
                 if n >= min(min_tokens, size):
-                    best[row, item] = max(best.get((row, item), (0, 0, 0)), (equal, n, -at))
+                    best[row, item] = max(best.get((row, item), (0, 0, 0)), (n, equal, -at))
             rows = [(ids[r], index.ids[i], -at, n, equal)
-                    for (r, i), (equal, n, at) in sorted(best.items())]
+                    for (r, i), (n, equal, at) in sorted(best.items())]
             columns = list(zip(*rows)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -113,7 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are runs of letters and digits, A-Z
     in lower case. A passage counts if it has at least ``min_tokens`` tokens (or the whole
-    item, where that is shorter), and at least 80% of them are equal at the same places.
+    item, where that is shorter), and at least 80% of them are equal at the same places. It
+    begins and ends with equal tokens, unless it is the whole item.
     Returns one row for each document and item: ``doc_id``, ``item_id``, ``doc_token``
     (where the longest passage begins in the document), ``n_tokens`` and ``n_equal``.
     Null and empty texts match nothing. The benchmark is taken in blocks of bounded size,

@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, disclosure, language_id, line_dedup,
                          minhash, perplexity, secret_scan, substring_dedup)
 from newsdex.llm.batches import tokenizer_file
+from newsdex.llm.words import NOT_ALPHANUMERIC, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, key string, n int"
 WORDS = "the of and river stone small house green walks under bright ancient copper valley".split()
@@ -131,6 +134,25 @@ def test_changed_benchmark_passages_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 3)}
 
 
+@pytest.mark.parametrize("size", [4, 5, 9, 11, 12, 15, 16, 20])
+def test_passages_are_found_wherever_words_are_changed(size):
+    item = [f"w{i}" for i in range(size)]
+    index = decontaminate.SeedIndex([(1, " ".join(item))])
+    changes = [c for n in range(size // 5 + 2) for c in combinations(range(size), n)]
+    texts = [" ".join(["before", *("x" if i in c else w for i, w in enumerate(item)), "after"])
+             for c in changes]
+    words, first = word_hashes(pa.array(texts), NOT_ALPHANUMERIC)
+    hits = index.hits(words, first)
+    for row, changed in enumerate(changes):
+        equal = [i not in changed for i in range(size)]
+        longest = max((b - a for a in range(size) for b in range(a + 1, size + 1)
+                       if 5 * sum(equal[a:b]) >= 4 * (b - a)
+                       and (b - a == size or equal[a] and equal[b - 1])), default=0)
+        assert index.overlap(words, first, row, 0, int(first[row]) + 1)[1] == longest
+        if longest >= min(12, size):
+            assert (row, 0, int(first[row]) + 1) in hits
+
+
 def test_languages_on_held_out_texts(spark):
     # Made-up languages of 80 words each.
     rng = random.Random(4)
