@@ -328,9 +328,8 @@ def gazetteer_phrase_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     index = GazetteerIndex(t.gazetteer)
     tokens = pipeline.article_tokens(t.news_articles, carry=False)
-    found = (phrase_occurrences(tokens, index).groupBy("n", "key")
-             .agg(F.count(F.lit(1)).alias("_occ"),
-                  F.collect_set("article_id").alias("_arts")))
+    found = (phrase_occurrences(tokens, index).groupBy("n", "key", "article_id")
+             .agg(F.count(F.lit(1)).alias("_occ")))
     words = phrase_words(F.col("phrase"))
     phrases = (t.gazetteer
                .where(F.col("phrase").isNotNull() & (F.col("phrase") != "")
@@ -340,10 +339,15 @@ def gazetteer_phrase_coverage(spark: SparkSession, folder: str) -> DataFrame:
                .select("list_name", "label", "phrase", F.size("_w").cast("int").alias("n"),
                        F.array_join("_w", " ").alias("key"))
                .distinct())
-    joined = phrases.join(found, ["n", "key"], "left")
-    return (joined.groupBy("list_name", "label")
-            .agg(F.count(F.lit(1)).alias("n_phrases"),
-                 F.count("_occ").alias("n_matched"),
-                 F.coalesce(F.sum("_occ"), F.lit(0)).cast("long").alias("n_occurrences"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_arts")))).cast("long")
-                 .alias("n_articles")))
+    # A list may match in every article, so its articles are counted and never gathered.
+    matched = (found.join(bounded_broadcast(phrases), ["n", "key"]).groupBy("list_name", "label")
+               .agg(F.count_distinct("phrase").alias("n_matched"),
+                    F.sum("_occ").alias("n_occurrences"),
+                    F.count_distinct("article_id").alias("n_articles")))
+    sizes = phrases.groupBy("list_name", "label").agg(F.count(F.lit(1)).alias("n_phrases"))
+    same = (sizes["list_name"].eqNullSafe(matched["list_name"])
+            & (sizes["label"] == matched["label"]))
+    return sizes.join(matched, same, "left").select(
+        sizes["list_name"], sizes["label"], "n_phrases",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("n_matched", "n_occurrences", "n_articles")])

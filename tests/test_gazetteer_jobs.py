@@ -207,3 +207,10 @@ def test_gazetteer_phrase_coverage_matches_model(spark):
     got = {(r.list_name, r.label): (r.n_phrases, r.n_matched, r.n_occurrences, r.n_articles)
            for r in analytics_jobs.gazetteer_phrase_coverage(spark, path).collect()}
     assert got == expected
+
+
+def test_gazetteer_phrase_coverage_gathers_no_articles(spark):
+    got = analytics_jobs.gazetteer_phrase_coverage(spark, data_dir("sf0.001"))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("collect_" in line for line in groups)
