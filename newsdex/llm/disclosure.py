@@ -3,7 +3,7 @@
 Addresses and numbers are found by their form. A word that the corpus shows again and again
 next to one of them, and hardly anywhere else, reveals it even after it is masked: the share
 of the entity's information content that the word carries is estimated from how often the two
-occur together. Words over a threshold are generalised or removed as well.
+occur together. Words over a threshold are generalised or removed as well, wherever they stand.
 
 Only DataFrame functions are used.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsdex.llm.batches import stored
+from newsdex.session import bounded_broadcast
 
 # A match can only begin where a run of its first characters begins, or where the match
 # before it ended (\G). Possessive quantifiers keep the search linear in long runs.
@@ -79,28 +80,26 @@ def _valid() -> Column:
             .when(F.col("kind") == "phone", n.between(9, 15)).otherwise(True))
 
 
-def _terms(text: str, offset: Column) -> Column:
-    """Words of a short string, in lower case, with their places in the document."""
-    words = F.regexp_extract_all(text, F.lit(_TERM), F.lit(0))
-    gaps = F.split(text, _TERM, -1)
-    def located(word: Column, i: Column) -> Column:
-        start = offset + F.length(F.array_join(F.slice(gaps, 1, i + 1), "")) + F.length(
-            F.array_join(F.slice(words, 1, i), ""))
-        return F.struct(F.lower(word).alias("term"), start.cast("int").alias("start"),
-                        (start + F.length(word)).cast("int").alias("end"))
-    return F.transform(words, located)
+def _terms(text: str) -> Column:
+    """Words of a short string, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), F.lower)
+
+
+def _words() -> Column:
+    """All different words of a text, in lower case."""
+    return F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   ) -> tuple[DataFrame, DataFrame]:
-    """All rows of ``docs`` as ``row`` and ``doc_id``, and the entities in their texts:
+    """All rows of ``docs`` as ``row``, ``doc_id`` and ``text``, and the entities in their texts:
     ``row``, ``kind``, ``start``, ``end`` (code points, end exclusive), ``match``, ``before``
     and ``after``."""
     texts = docs.select(F.monotonically_increasing_id().alias("row"),
                         F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = texts.select("*", *[_matches(k).alias(k) for k in PATTERNS])
-    table = stored(found.select("row", "doc_id", *[_with_gaps(k).alias(k) for k in PATTERNS]),
+    table = stored(found.select("row", "doc_id", "text", *[_with_gaps(k).alias(k) for k in PATTERNS]),
                    "entities")
     each = None
     for kind in PATTERNS:
@@ -112,27 +111,25 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              "rows between unbounded preceding and current row)")
     placed = (each.withColumn("end", F.expr(total).cast("int"))
               .select("row", "kind", (F.col("end") - F.length("m.match")).alias("start"), "end", "m.*"))
-    return table.select("row", "doc_id"), placed.where(_valid()).drop("gap")
+    return table.select("row", "doc_id", "text"), placed.where(_valid()).drop("gap")
 
 
-def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str = "text",
-                    min_contexts: int = MIN_CONTEXTS, threshold: float = GENERALISE) -> DataFrame:
-    """Words near entities that reveal them: ``row``, ``start``, ``end``, ``share``.
+def revealing_terms(entities: DataFrame, texts: DataFrame, min_contexts: int = MIN_CONTEXTS,
+                    threshold: float = GENERALISE) -> DataFrame:
+    """Words that reveal an entity they stand near: ``term``, ``share``.
 
     ``share`` is the pointwise mutual information of word and entity over the information
     content of the entity, both from document counts: 1 if the word occurs with it only.
     """
     near = entities.select(
         "row", F.lower("match").alias("entity"), F.xxhash64("before", "after").alias("context"),
-        F.explode(F.concat(_terms("before", F.col("start") - F.length("before")),
-                           _terms("after", F.col("end")))).alias("t"))
-    near = near.select("row", "entity", "context", "t.*")
+        F.explode(F.concat(_terms("before"), _terms("after"))).alias("term"))
     pairs = (near.groupBy("entity", "term")
              .agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("ways"))
              .where(F.col("ways") >= min_contexts))
     seen = entities.groupBy(F.lower("match").alias("entity")).agg(
         F.count_distinct("row").alias("n_entity"))
-    n_docs = F.lit(float(max(2, docs.count())))
+    n_docs = F.lit(float(max(2, texts.count())))
 
     def share(n_term: str) -> Column:
         return (F.log2(F.col("both") * n_docs / (F.col(n_term) * F.col("n_entity")))
@@ -143,14 +140,29 @@ def revealing_terms(entities: DataFrame, docs: DataFrame, text_col: str = "text"
     close = near.groupBy("term").agg(F.count_distinct("row").alias("n_near"))
     pairs = stored(pairs.join(close, "term").join(seen, "entity")
                    .where(share("n_near") >= threshold), "revealing")
-    words = docs.select(F.explode(F.array_distinct(
-        F.split(F.lower(F.col(text_col)), r"[^\p{L}]+"))).alias("term"))
     # Counted where the texts are read, so each word is sent once per task, however common.
-    spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    strong = (pairs.join(spread, "term").withColumn("share", share("n_term"))
-              .where(F.col("share") >= threshold).select("entity", "term", "share"))
-    return (near.join(strong, ["entity", "term"]).groupBy("row", "start", "end")
-            .agg(F.max("share").alias("share")))
+    spread = texts.select(F.explode(_words()).alias("term")).groupBy("term").agg(
+        F.count("*").alias("n_term"))
+    return (pairs.join(spread, "term").withColumn("share", share("n_term"))
+            .where(F.col("share") >= threshold).groupBy("term").agg(F.max("share").alias("share")))
+
+
+def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """All places of ``terms`` in ``texts``, but for those within e-mail addresses: ``row``,
+    ``start``, ``end``, ``share``."""
+    terms = bounded_broadcast(stored(terms, "terms"))
+    held = stored(texts.select("row", F.explode(_words()).alias("term")).join(terms, "term")
+                  .groupBy("row").agg(F.array_join(F.collect_list("term"), "|").alias("held")), "held")
+    # Each text is searched for the terms it has. Addresses match first and are no terms.
+    pattern = F.concat(F.lit(rf"(?iu){PATTERNS['email']}|(?<!\p{{L}})(?:"), "held", F.lit(r")(?!\p{L})"))
+    found = texts.join(bounded_broadcast(held), "row").select("row", F.posexplode(F.arrays_zip(
+        F.regexp_extract_all("text", pattern, F.lit(0)).alias("word"),
+        F.transform(F.split("text", pattern, -1), F.length).alias("gap"))).alias("i", "m"))
+    total = ("sum(m.gap + length(m.word)) over (partition by row order by i "
+             "rows between unbounded preceding and current row)")
+    return (found.where("m.word is not null").withColumn("end", F.expr(total).cast("int"))
+            .withColumn("term", F.lower("m.word")).join(terms, "term")
+            .select("row", (F.col("end") - F.length("m.word")).alias("start"), "end", "share"))
 
 
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -161,9 +173,9 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     for a revealing word), ``start``, ``end`` (code points, end exclusive) and ``label``, the
     text to put there; an empty label removes the span. Null and empty texts have none.
     """
-    rows, entities = find_entities(docs, id_col, text_col)
+    texts, entities = find_entities(docs, id_col, text_col)
     entities = stored(entities, "placed")
-    terms = revealing_terms(entities, docs, text_col, min_contexts)
+    terms = find_terms(texts, revealing_terms(entities, texts, min_contexts))
     label = F.when(F.col("share") >= REMOVE, "").otherwise("[term]")
     spans = (entities.select("row", "kind", "start", "end",
                              F.concat(F.lit("["), "kind", F.lit("]")).alias("label"))
@@ -173,7 +185,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spans = spans.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(order, "start", "end", "kind", "label"))).alias("spans"))
     empty = F.array().cast(spans.schema["spans"].dataType)
-    return (rows.join(spans, "row", "left")
+    return (texts.select("row", "doc_id").join(spans, "row", "left")
             .select("doc_id", F.coalesce("spans", empty).alias("spans")))
 
 

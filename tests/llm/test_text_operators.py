@@ -206,6 +206,18 @@ def test_revealing_words_are_masked(spark):
     assert [s.kind for s in rows[10].spans] == ["email"]
 
 
+def test_revealing_words_are_masked_far_from_what_they_reveal(spark):
+    # Made-up persons and addresses.
+    texts = [f"{prose(i, 12)} and Quirinius, anna@post.example {prose(i + 50, 40)} (QUIRINIUS)" for i in range(5)]
+    texts += [f"{prose(200 + i, 20)} b{i}@post.example" for i in range(40)]
+    texts += ["Quirinius é quirinius@post.example Quiriniusson Quirinius"]
+    rows = {r.doc_id: r.spans for r in disclosure.find_disclosures(documents(spark, texts)).collect()}
+    for i, n in [(0, 2), (4, 2), (45, 2)]:
+        found = [texts[i][s.start:s.end].lower() for s in rows[i] if s.kind == "term"]
+        assert found.count("quirinius") == n and "quiriniusson" not in found
+    assert rows[45][-1].end == len(texts[45])
+
+
 def test_personal_data_by_form(spark):
     # Made-up numbers; the second card has a wrong check digit.
     text = ("é a@b.com_x@c.de 1.2.3.4 256.1.1.1 4111 1111 1111 1111 4111 1111 1111 1112 "
