@@ -183,6 +183,14 @@ def test_backoff_weights_sum_to_one(spark):
         assert total + 10 ** missing * model.unseen() == pytest.approx(1, abs=1e-6)
 
 
+def test_the_end_counts_with_one_training_text(spark):
+    model = backoff_lm.BackoffModel(documents(spark, ["a b a"]).select("text"))
+    row = backoff_lm.score_texts(documents(spark, [""]), model).first()
+    assert (row.n_tokens, row.n_known) == (1, 1)
+    assert 10 ** row.score == pytest.approx((1 - model.discount) / 4)
+    assert 10 ** row.add_one == pytest.approx(2 / 8)
+
+
 def test_secrets_copied_by_many_owners_are_examples(spark):
     # Made-up credentials.
     shared, own = "AKIA" + "EXAMPLE" * 2, "AKIA" + "QWERTZ12" * 2
