@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, disclosure, language_id, line_dedup,
-                         minhash, perplexity, secret_scan, substring_dedup)
+from newsdex.llm import (backoff_lm, byte_bpe, decontaminate, disclosure, filter_audit, importance,
+                         language_id, line_dedup, minhash, neighbours, perplexity, secret_scan,
+                         substring_dedup)
 from newsdex.llm.batches import documents, tokenizer_file
 
 
-def held_out(parts: int) -> F.Column:
+def held_out(parts: int, remainder: int = 2) -> F.Column:
     """True for the documents that models never learn from: a fixed hash share of the ids."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == 2
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == remainder
 
 
 def shared_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +119,28 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     a digest of the bytes that are left."""
     return substring_dedup.drop_repeated(documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much it resembles the ``benchmark`` texts, and its rank in a weighted
+    draw of a quarter of the documents (null if it is not drawn)."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return (importance.resample(documents(spark, folder), target)
+            .select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, order of five filters and step, what the filter removes there and what
+    another one would have removed as well."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return filter_audit.interactions(filter_audit.failure_counts(documents(spark, folder), labels))
+
+
+def predicted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely its text is of good quality, by the labels of similar texts."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    voters = neighbours.learn_voters(docs, labels.where(~held_out(5, 0)), "quality")
+    return neighbours.score_texts(docs, voters).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
