@@ -37,12 +37,13 @@ def later_copies(texts: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose text a row with a smaller ``doc_id`` has as well.
 
     ``texts`` has ``doc_id``, ``text`` and its ``hash``. Only texts whose hash repeats travel, and
-    the copies of a text are reduced to the smallest id before they meet the others.
+    the copies of a text are reduced to the smallest id before they meet the others. These are
+    stored first, so that Spark can split the many copies of one text over several tasks.
     """
     repeated = bounded_broadcast(stored(
         texts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated"))
     copies = texts.join(repeated, "hash", "left_semi")
-    first = copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"))
+    first = stored(copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id")), "first")
     a, b = copies.alias("a"), first.alias("b")
     return a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.text") == F.col("b.text"))
                   & (F.col("b.first_id") < F.col("a.doc_id")), "left_semi")
