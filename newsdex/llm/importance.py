@@ -134,7 +134,10 @@ def buckets_of(payloads: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def common_words(texts: DataFrame, size: int = DICTIONARY_WORDS) -> list[bytes]:
-    """The ``size`` most frequent words of the column ``text``, longest ones left out."""
+    """The most frequent words of the column ``text``, at most ``size``; very long ones are left out.
+
+    Only words above the count that ``size`` words reach are sent to the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[bytes] = Counter()
@@ -152,9 +155,16 @@ def common_words(texts: DataFrame, size: int = DICTIONARY_WORDS) -> list[bytes]:
                     yield flush()
         yield flush()
 
-    counts = texts.mapInArrow(count, "word binary, n long").where(F.length("word") <= LONGEST_WORD)
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [bytes(r["word"]) for r in top.collect()]
+    found = texts.mapInArrow(count, "word binary, n long").where(F.length("word") <= LONGEST_WORD)
+    level = F.floor(8 * F.log2("n")).alias("level")
+    counts = stored(found.groupBy("word").agg(F.sum("n").alias("n")).select("word", level), "words")
+    least, taken = 0, 0
+    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > size:
+            least = row["level"] + 1
+            break
+    return [bytes(r["word"]) for r in counts.where(F.col("level") >= least).select("word").collect()]
 
 
 def count_buckets(texts: DataFrame, scanner) -> np.ndarray:
@@ -245,8 +255,9 @@ def resample(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_co
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(draw, 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     noise = F.floor(-1000 * F.log(-F.log(chance))).cast("long")
-    scored = (weigh(docs, target, id_col, text_col).withColumn("score", F.col("weight") + noise)
-              .withColumn("fit", F.col("n_words") >= min_words))
+    weights = stored(weigh(docs, target, id_col, text_col), "weights")
+    scored = weights.select("*", (F.col("weight") + noise).alias("score"),
+                            (F.col("n_words") >= min_words).alias("fit"))
     ranked = with_rank(scored, [F.desc("fit"), F.desc("score"), F.asc("doc_id")])
     drawn = ranked.where("fit").count() * percent // 100
     rank = F.when(F.col("fit") & (F.col("rank") <= drawn), F.col("rank"))
