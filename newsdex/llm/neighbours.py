@@ -15,12 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import BinaryType
 
 from newsdex.llm.batches import keyed_text
 
 # Bound of the labelled sample that votes, and sizes of the term and latent spaces.
-SAMPLE_DOCS = 4000
+SAMPLE_DOCS = 3000
 TERMS = 4096
 RANK = 32
 NEIGHBOURS = 15
@@ -81,9 +81,10 @@ class Voters:
         return np.clip(np.where(total > 1e-6, said, self.labels.mean()), 0, 1)
 
 
-@F.pandas_udf(ArrayType(FloatType()))
+@F.pandas_udf(BinaryType())
 def _vectors(texts: pd.Series) -> pd.Series:
-    return texts.map(term_vector)
+    # Most terms are missing in a text, so that a vector packs well.
+    return texts.map(lambda t: zlib.compress(term_vector(t).tobytes(), 1))
 
 
 def learn_voters(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
@@ -103,10 +104,11 @@ def learn_voters(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str
     drawn = (texts.join(said, "doc_id").groupBy("hash")
              .agg(F.any_value("text").alias("text"), F.avg("label").alias("label"))
              .orderBy("hash").limit(sample_docs))
-    rows = drawn.select(_vectors("text").alias("vector"), "label").toPandas()
-    if rows.empty:
-        return None
-    return Voters(np.stack(rows["vector"]).astype(np.float32), rows["label"].to_numpy(np.float64))
+    rows = drawn.select(_vectors("text").alias("vector"), "label").collect()
+    vectors = np.zeros((len(rows), TERMS), np.float32)
+    for i, row in enumerate(rows):
+        vectors[i] = np.frombuffer(zlib.decompress(row["vector"]), np.float32)
+    return Voters(vectors, np.array([r["label"] for r in rows])) if rows else None
 
 
 def score_texts(docs: DataFrame, voters: Voters | None, id_col: str = "doc_id",
