@@ -308,7 +308,10 @@ def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     number of stretches removed. Null texts count as empty. Rows that repeat an id are texts
     of their own. Strings are compared by 64-bit hashes within the texts of one anchor.
     """
-    texts = keyed_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    # Row numbers depend on how the files are split, which changes with the executors present:
+    # they are given once and stored with the texts.
+    texts = stored(keyed_text(docs, id_col, text_col)
+                   .withColumn("row", F.monotonically_increasing_id()), "texts")
     ranges = repeated_spans(texts.select("row", "text"), length)
     ranges = stored(ranges.groupBy("row").agg(F.collect_list(F.struct("a", "b")).alias("ranges")),
                     "ranges")

@@ -88,6 +88,33 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, group):
         assert r.n_removed == gone.sum()
 
 
+def test_repeated_bytes_stay_right_when_files_are_split_anew(spark, monkeypatch, tmp_path):
+    """Each job sees other splits, as when executors join or leave between them."""
+    shared, length = prose(3, 40), 100
+    texts = [prose(100 + i, 20 + i) + (shared if i % 7 == 0 else "") for i in range(60)]
+    documents(spark, texts).repartition(6).write.parquet(str(tmp_path / "docs"))
+    splits = iter(range(1, 100))
+    store = substring_dedup.stored
+
+    def stored(df, name):
+        out = store(df, name)
+        spark.conf.set("spark.sql.files.minPartitionNum", str(next(splits) * 5 % 13 + 1))
+        return out
+
+    monkeypatch.setattr(substring_dedup, "stored", stored)
+    try:
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+        rows = substring_dedup.drop_repeated(docs, length=length).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    counts = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    for r in rows:
+        text = texts[r.doc_id]
+        gone = {j for i in range(len(text) - length + 1) if counts[text[i:i + length]] > 1
+                for j in range(i, i + length)}
+        assert r.kept.decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_tree_encoding_equals_direct_encoding():
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
         whole = byte_bpe.encoder(f.read())
