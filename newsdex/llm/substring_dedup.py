@@ -12,7 +12,8 @@ and only text around anchors that occur in different surroundings has to be sort
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ GRAM = 64
 PART = 1 << 18
 # Surroundings of one anchor that are sorted together. The windows of a more frequent anchor
 # are counted by their hashes instead, spread over all tasks.
-MAX_GROUP = 1000
+MAX_GROUP = 2000
 # Text sorted at once.
 BLOCK = 1 << 19
 SENT_BYTES = 64 << 20
@@ -216,22 +217,50 @@ def _sort_groups(length: int):
     return sort
 
 
+_WINDOWS = "row long, anchor long, share int, hashes binary, at binary"
+
+
 def _hash_windows(length: int):
+    """Deal the window hashes of each piece into ``shares``, one row for each share."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, anchor, start, text in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = window_hashes(np.frombuffer(text, np.uint8), length).astype(np.int64)
-                n = len(hashes)
-                yield pa.record_batch([pa.array(np.full(n, row)), pa.array(np.full(n, anchor)),
-                                       pa.array(hashes), pa.array(start + np.arange(n))],
-                                      names=["row", "anchor", "hash", "at"])
+            out = []
+            for row, anchor, start, text, shares in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = window_hashes(np.frombuffer(text, np.uint8), length)
+                share = hashes % np.uint64(shares)
+                for k in np.unique(share).tolist():
+                    own = np.flatnonzero(share == k)
+                    out.append((row, anchor, k, hashes[own].tobytes(), (start + own).tobytes()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(
+                list(zip(*out)) or [[]] * 5,
+                (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                names=["row", "anchor", "share", "hashes", "at"])
     return hashed
 
 
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of windows whose hash repeats, in a partition ordered by anchor and share."""
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    for _, group in groupby(rows, key=itemgetter(1, 2)):
+        ids, _, _, hashes, places = zip(*group)
+        _, kind, times = np.unique(np.frombuffer(b"".join(hashes), np.uint64),
+                                   return_inverse=True, return_counts=True)
+        again, found, lo = times[kind] > 1, [], 0
+        for row, at in zip(ids, places):
+            at = np.frombuffer(at, np.int64)
+            own = at[again[lo:lo + len(at)]]
+            lo += len(at)
+            if len(own):
+                found.append((row, own.tobytes()))
+        yield pa.record_batch([pa.array([f[0] for f in found], pa.int64()),
+                               pa.array([f[1] for f in found], pa.binary())], names=["row", "at"])
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``row``, ``a``, ``b``: byte ranges covered by repeated strings; they may overlap.
+    """``row``, ``a``, ``b``, ``at``: byte ranges covered by repeated strings; they may overlap.
 
-    ``texts`` has ``row`` (unique) and ``text``.
+    Where ``at`` is not null, it holds the places (64-bit integers) of several windows, and the
+    range counts from each of them. ``texts`` has ``row`` (unique) and ``text``.
     """
     found = stored(texts.mapInArrow(
         _find_pieces(length), "row long, anchor long, content long, start long, n long"), "pieces")
@@ -250,20 +279,20 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                      .select("row", "text", "parts")
                      .mapInArrow(_cut_contexts(length), "row long, anchor long, start long, bytes binary"),
                      "contexts")
-    # At most one anchor in MAX_GROUP contexts is so frequent.
-    many = bounded_broadcast(stored(groups.where(F.col("size") > MAX_GROUP).select("anchor"), "many"))
+    # At most one anchor in MAX_GROUP contexts is so frequent. Its windows are dealt by their
+    # hashes into shares of about as many windows as MAX_GROUP contexts have.
+    many = bounded_broadcast(stored(groups.where(F.col("size") > MAX_GROUP).select(
+        "anchor", F.ceil(F.col("size") / MAX_GROUP).alias("shares")), "many"))
     sorted_spans = (context.join(many, "anchor", "left_anti").select("row", "anchor", "start", "bytes")
                     .repartition("anchor").sortWithinPartitions("anchor")
                     .mapInArrow(_sort_groups(length), "row long, a long, b long"))
-    windows = (context.join(many, "anchor", "left_semi").select("row", "anchor", "start", "bytes")
-               .mapInArrow(_hash_windows(length), "row long, anchor long, hash long, at long"))
-    # The smallest and the largest place tell whether there are two.
-    place = F.struct("row", "at")
-    again = (windows.groupBy("anchor", "hash").agg(F.min(place).alias("x"), F.max(place).alias("y"))
-             .where("x <> y").select("anchor", "hash"))
-    counted = windows.join(again, ["anchor", "hash"]).select(
-        "row", F.col("at").alias("a"), (F.col("at") + length).alias("b"))
-    return whole.unionByName(sorted_spans).unionByName(counted)
+    counted = (context.join(many, "anchor").select("row", "anchor", "start", "bytes", "shares")
+               .mapInArrow(_hash_windows(length), _WINDOWS)
+               .repartition("anchor", "share").sortWithinPartitions("anchor", "share")
+               .mapInArrow(_count_windows, "row long, at binary")
+               .select("row", F.lit(0).alias("a"), F.lit(length).alias("b"), "at"))
+    ranges = whole.unionByName(sorted_spans).withColumn("at", F.lit(None).cast("binary"))
+    return ranges.unionByName(counted)
 
 
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -286,7 +315,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = buffers(batch["text"])
         for lo, hi, ranges in zip(offsets, offsets[1:], batch["ranges"].to_pylist()):
             text = data[lo:hi].tobytes()
-            gone = merged([(r["a"], r["b"]) for r in ranges or []])
+            gone = merged([(p + r["a"], p + r["b"]) for r in ranges or []
+                           for p in ([0] if r["at"] is None else np.frombuffer(r["at"], np.int64).tolist())])
             ends = [0, *(b for _, b in gone)]
             starts = [*(a for a, _ in gone), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(ends, starts)))
@@ -313,7 +343,7 @@ def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = stored(keyed_text(docs, id_col, text_col)
                    .withColumn("row", F.monotonically_increasing_id()), "texts")
     ranges = repeated_spans(texts.select("row", "text"), length)
-    ranges = stored(ranges.groupBy("row").agg(F.collect_list(F.struct("a", "b")).alias("ranges")),
+    ranges = stored(ranges.groupBy("row").agg(F.collect_list(F.struct("a", "b", "at")).alias("ranges")),
                     "ranges")
     return (texts.join(bounded_broadcast(ranges, max_bytes=SENT_BYTES), "row", "left")
             .select("doc_id", "text", "ranges").mapInArrow(_cut, _CUT))

@@ -68,7 +68,7 @@ def test_suffix_array_sorts_all_suffixes():
             range(len(data)), key=lambda i: data[i:])
 
 
-@pytest.mark.parametrize("group", [1000, 1])
+@pytest.mark.parametrize("group", [1000, 2, 1])
 def test_repeated_bytes_match_brute_force(spark, monkeypatch, group):
     monkeypatch.setattr(substring_dedup, "MAX_GROUP", group)
     length = 100
