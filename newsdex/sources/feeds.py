@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from newsdex.schemas import ARTICLE_CSV
 
 # Quotes are doubled inside quoted fields, which may hold line breaks; a backslash is text.
+# With a fixed line end, the line breaks in fields stay as they are in files of both kinds.
 ARTICLE_CSV_OPTIONS = {"header": "false", "multiLine": "true", "quote": '"', "escape": '"',
+                       "lineSep": "\n",
                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -19,15 +21,24 @@ def read_article_csv(spark: SparkSession, path: str, **csv_options) -> DataFrame
     Columns 0, 3 and 4 are title, stamp and body; 1 and 2 are carried as ``field1`` and
     ``field2``. Empty and missing fields are null, further ones are dropped. A record has no
     id of its own, so ``article_id`` is a hash of its five fields and its number among equal
-    records: the same for the same records, whatever their files or order.
+    records: the same for the same records, whatever their files or order. Lines may end with
+    or without a carriage return; one that ends the last field of a record is taken as part
+    of the line end.
     """
     reader = spark.read.schema(ARTICLE_CSV)
     for key, value in {**ARTICLE_CSV_OPTIONS, **csv_options}.items():
         reader = reader.option(key, value)
     fields = [f.name for f in ARTICLE_CSV]
-    raw = reader.csv(path).select(
-        F.col("_metadata.file_name").alias("src_file"),
-        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in fields])
+    cells = {}
+    for i, name in enumerate(fields):
+        last = F.coalesce(*fields[i + 1:], F.lit(None)).isNull()
+        cells[name] = F.when(last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
+    raw = (reader.csv(path)
+           # An empty line that ends with a carriage return.
+           .where(~F.coalesce(F.col(fields[0]) == "\r", F.lit(False))
+                  | F.coalesce(*fields[1:]).isNotNull())
+           .select(F.col("_metadata.file_name").alias("src_file"),
+                   *[F.when(cell != "", cell).alias(c) for c, cell in cells.items()]))
     # Null and text must differ in the hash, wherever they stand.
     keyed = raw.withColumn("_h", F.xxhash64(F.to_json(F.struct(*fields))))
     rank = F.row_number().over(Window.partitionBy("_h").orderBy("src_file"))

@@ -5,8 +5,9 @@ Layout under ``root``::
     data/k=<key>/a=<attempt>/      the rows of one write (Parquet)
     commits/k=<key>/t=<ns>-a=<attempt>/   a marker, written after the data
 
-A write goes to a fresh attempt folder and is committed by its marker; readers take, for
-each key, the attempt of the latest commit. Replaying a write (a streaming epoch after a
+A write goes to a fresh attempt folder and is committed by its marker, which counts once its
+own rows are written (Spark then adds ``_SUCCESS``); readers take, for each key, the attempt
+of the latest commit. Replaying a write (a streaming epoch after a
 restart, a batch merge after a stop) adds a new attempt that supersedes the old one, so
 results are idempotent without removing anything.
 """
@@ -51,22 +52,27 @@ class VersionedFolder:
         parts.coalesce(1).write.mode("errorifexists").parquet(marker)
         return path
 
-    def committed(self) -> dict[int, str]:
-        """Latest committed attempt of every key."""
+    def _markers(self) -> dict[int, str]:
+        """Folder of the latest complete marker of every key."""
         out = {}
         for kdir in _children(self.spark, f"{self.root}/commits"):
             if not kdir.startswith("k="):
                 continue
-            key = int(kdir[2:])
-            marks = sorted(_children(self.spark, f"{self.root}/commits/{kdir}"))
-            if marks:
-                out[key] = marks[-1].split("-a=")[-1]
+            folder = f"{self.root}/commits/{kdir}"
+            for mark in sorted(_children(self.spark, folder), reverse=True):
+                fs, done = _fs(self.spark, f"{folder}/{mark}/_SUCCESS")
+                if fs.exists(done):
+                    out[int(kdir[2:])] = f"{folder}/{mark}"
+                    break
         return out
 
+    def committed(self) -> dict[int, str]:
+        """Latest committed attempt of every key."""
+        return {key: mark.split("-a=")[-1] for key, mark in self._markers().items()}
+
     def parts(self) -> DataFrame | None:
         """The rows kept with the latest commit of every version, or None without versions."""
-        marks = [f"{self.root}/commits/k={k}/" + max(
-            _children(self.spark, f"{self.root}/commits/k={k}")) for k in self.committed()]
+        marks = self._markers().values()
         return self.spark.read.parquet(*marks) if marks else None
 
     def keys(self) -> list[int]:
