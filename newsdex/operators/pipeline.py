@@ -57,7 +57,7 @@ def gazetteer_tagger(gazetteer: DataFrame) -> Tagger:
 
 
 def _lookahead(index: GazetteerIndex) -> int:
-    return index.lengths[-1] if index.lengths and index.broadcastable else 0
+    return index.lookahead if index.broadcastable else 0
 
 
 def tagged_article_tokens(articles: DataFrame, gazetteer: "DataFrame | GazetteerIndex",

@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, StructType
 # Dictionaries above these bounds are joined with a shuffle instead of a broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Bytes of input files whose articles one task takes; as tokens they are about fifty times more.
+PARTITION_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, app_name: str = "newsdex",
@@ -98,17 +100,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return df
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Size of the files that ``df`` reads, from the statistics of its plan; None where Spark
+    does not know it. Nothing is read."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return total if total < 1 << 60 else None
+
+
+def article_partitions(df: DataFrame) -> int:
+    """Partitions for the article text of ``df``: enough that none holds much more than
+    ``PARTITION_BYTES`` of the input files, and at least ``spark.sql.shuffle.partitions``."""
+    spark = df.sparkSession
+    try:
+        least = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    except ValueError:
+        # A non-numeric setting (left to the platform): four partitions per core.
+        least = 4 * spark.sparkContext.defaultParallelism
+    return max(least, -(-(input_bytes(df) or 0) // PARTITION_BYTES))
+
+
 def by_article(df: DataFrame, column: str = "article_id") -> DataFrame:
-    """Hash-partition rows by ``article_id`` into ``spark.sql.shuffle.partitions`` parts.
+    """Hash-partition rows by ``article_id`` into as many parts as the input's size asks for.
 
     The count is fixed on purpose: the rows shuffled here are compact article text, but
     everything after the exchange (segments, tokens, windows) is many times larger, so
     adaptive execution must not merge these partitions by their input size.
     """
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        parts = int(setting)
-    except ValueError:
-        # A non-numeric setting (left to the platform): four partitions per core.
-        parts = 4 * df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parts, column)
+    return df.repartition(article_partitions(df), column)
