@@ -113,6 +113,14 @@ def tokenize(segments: DataFrame, carry: tuple[str, ...] = (),
             .select(*SEGMENT_KEYS, "tok_no", "word", "begin_pos", "end_pos", *carry, *extra))
 
 
+def segment_words(segments: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The words of each segment, without positions. No window, so nothing has to be shuffled
+    or sorted: for jobs that only count words."""
+    piece = F.explode(F.regexp_extract_all("text", F.lit(SPACED_TOKEN_PATTERN), 0))
+    return (segments.select(*SEGMENT_KEYS, *carry, piece.alias("_p"))
+            .select(*SEGMENT_KEYS, *carry, F.ltrim("_p", F.lit(WHITESPACE_CHARS)).alias("word")))
+
+
 def tokenize_articles(articles: DataFrame, partition: bool = True) -> DataFrame:
     """Articles to the token table of titles and body segments."""
     prepared = prepare_articles(articles, partition=partition)

@@ -1,4 +1,8 @@
-"""Reports over the entity postings: mentions per day, co-occurrence, graphs, sketches."""
+"""Reports over the entity postings: mentions per day, co-occurrence, graphs, sketches.
+
+Each computes the postings of the folder's articles or, with ``stored``, reads them from a
+table that ``build_entity_postings`` or ``store_postings`` wrote before.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +19,10 @@ from newsdex.session import bounded_broadcast, by_article, checkpoint_root
 from newsdex.sources.tables import Tables
 
 
-def postings(spark: SparkSession, folder: str) -> DataFrame:
-    """The postings of every article of the folder's tables."""
+def postings(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    """The postings of every article of the folder's tables, or those in ``stored``."""
+    if stored is not None:
+        return stored
     t = Tables(spark, folder)
     return pipeline.entity_postings(t.news_articles, t.gazetteer, t.country_forms)
 
@@ -26,9 +32,10 @@ def _entities(p: DataFrame) -> DataFrame:
     return p.where((F.col("origin") == "body") & (F.col("label") != "O"))
 
 
-def country_daily_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def country_daily_mentions(spark: SparkSession, folder: str,
+                           stored: DataFrame | None = None) -> DataFrame:
     """Country postings and distinct articles per country and valid publication day."""
-    p = postings(spark, folder).where(F.col("origin") == "country")
+    p = postings(spark, folder, stored).where(F.col("origin") == "country")
     dated = p.withColumn("day", stamp_day(F.col("stamp"))).where(F.col("day").isNotNull())
     return (dated.groupBy(F.col("term").alias("country"), "day")
             .agg(F.count(F.lit(1)).alias("n_postings"),
@@ -49,9 +56,10 @@ def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int =
     return candidates.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
 
 
-def top_entities_per_day(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+def top_entities_per_day(spark: SparkSession, folder: str, top: int = 10,
+                         stored: DataFrame | None = None) -> DataFrame:
     """The ``top`` entity terms in the most articles on each valid day (ties by term)."""
-    p = _entities(postings(spark, folder))
+    p = _entities(postings(spark, folder, stored))
     dated = p.withColumn("day", stamp_day(F.col("stamp"))).where(F.col("day").isNotNull())
     counts = (dated.select("day", "term", "article_id").distinct()
               .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n_articles")))
@@ -92,20 +100,23 @@ def cooccurrence(article_terms: DataFrame, min_articles: int = 1,
             .where(F.col("n_articles") >= min_articles))
 
 
-def entity_cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def entity_cooccurrence_pairs(spark: SparkSession, folder: str,
+                              stored: DataFrame | None = None) -> DataFrame:
     """Pairs of entity and country terms found together in at least two articles."""
-    return cooccurrence(_article_terms(postings(spark, folder)), min_articles=2)
+    return cooccurrence(_article_terms(postings(spark, folder, stored)), min_articles=2)
 
 
-def country_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+def country_cooccurrence(spark: SparkSession, folder: str,
+                         stored: DataFrame | None = None) -> DataFrame:
     """Pairs of countries mentioned in the same articles, with their article counts."""
-    terms = _article_terms(postings(spark, folder), with_entities=False)
+    terms = _article_terms(postings(spark, folder, stored), with_entities=False)
     return cooccurrence(terms, 1, "country_a", "country_b")
 
 
-def person_mention_index(spark: SparkSession, folder: str) -> DataFrame:
+def person_mention_index(spark: SparkSession, folder: str,
+                         stored: DataFrame | None = None) -> DataFrame:
     """Person terms: postings, articles and first and last valid stamp."""
-    p = postings(spark, folder).where((F.col("origin") == "body") & (F.col("label") == "PERSON"))
+    p = postings(spark, folder, stored).where((F.col("origin") == "body") & (F.col("label") == "PERSON"))
     valid = F.when(stamp_time(F.col("stamp")).isNotNull(), F.col("stamp"))
     return (p.groupBy("term")
             .agg(F.count(F.lit(1)).alias("n_postings"),
@@ -113,10 +124,11 @@ def person_mention_index(spark: SparkSession, folder: str) -> DataFrame:
                  F.min(valid).alias("first_stamp"), F.max(valid).alias("last_stamp")))
 
 
-def entity_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+def entity_first_seen(spark: SparkSession, folder: str,
+                      stored: DataFrame | None = None) -> DataFrame:
     """First stamp of each entity term, the smallest article then, and how many
     articles share that minute. One aggregate, no join back."""
-    p = _entities(postings(spark, folder)).where(stamp_time(F.col("stamp")).isNotNull())
+    p = _entities(postings(spark, folder, stored)).where(stamp_time(F.col("stamp")).isNotNull())
     per_minute = (p.groupBy("term", "stamp")
                   .agg(F.min("article_id").alias("_first"),
                        F.count_distinct("article_id").alias("_n")))
@@ -127,14 +139,15 @@ def entity_first_seen(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_b._n").alias("n_articles_that_minute")))
 
 
-def postings_per_article_stats(spark: SparkSession, folder: str) -> DataFrame:
+def postings_per_article_stats(spark: SparkSession, folder: str,
+                               stored: DataFrame | None = None) -> DataFrame:
     """Distribution of postings per article, from a histogram of the per-article counts.
 
     The histogram has one row per distinct count value (bounded by the longest article,
     not by the number of articles), so the running sums that locate the median are cheap.
     The median is the value at 1-based position ceil(n/2) of the ascending counts.
     """
-    counts = postings(spark, folder).groupBy("article_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = postings(spark, folder, stored).groupBy("article_id").agg(F.count(F.lit(1)).alias("c"))
     hist = counts.groupBy("c").agg(F.count(F.lit(1)).alias("k"))
     ordered = Window.orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -153,9 +166,10 @@ def postings_per_article_stats(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("max_postings") / F.col("n_postings")).alias("top_share")))
 
 
-def term_label_votes(spark: SparkSession, folder: str) -> DataFrame:
+def term_label_votes(spark: SparkSession, folder: str,
+                     stored: DataFrame | None = None) -> DataFrame:
     """Per entity term the rows per label and the majority label (ties to the smallest)."""
-    p = _entities(postings(spark, folder))
+    p = _entities(postings(spark, folder, stored))
     per_label = p.groupBy("term", "label").agg(F.count(F.lit(1)).alias("_n"))
 
     def n_of(label: str):
@@ -170,9 +184,10 @@ def term_label_votes(spark: SparkSession, folder: str) -> DataFrame:
                  other.alias("n_other"), majority["label"].alias("majority")))
 
 
-def article_entity_profile(spark: SparkSession, folder: str) -> DataFrame:
+def article_entity_profile(spark: SparkSession, folder: str,
+                           stored: DataFrame | None = None) -> DataFrame:
     """Per article its distinct people, places, organisations and countries, sorted."""
-    p = postings(spark, folder)
+    p = postings(spark, folder, stored)
     body = F.col("origin") == "body"
 
     def terms_of(cond):
@@ -186,14 +201,15 @@ def article_entity_profile(spark: SparkSession, folder: str) -> DataFrame:
                  terms_of(F.col("origin") == "country").alias("countries")))
 
 
-def entity_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def entity_weekly_trend(spark: SparkSession, folder: str,
+                        stored: DataFrame | None = None) -> DataFrame:
     """Weekly article counts per entity term and the change from the week before.
 
     The previous week's count comes from a range window over the week number (exactly
     one week back, none if that week had no posting), not from a self-join, so the
     postings are computed once.
     """
-    p = _entities(postings(spark, folder))
+    p = _entities(postings(spark, folder, stored))
     weekly = (p.withColumn("week", F.date_trunc("week", stamp_time(F.col("stamp"))).cast("date"))
               .where(F.col("week").isNotNull())
               .groupBy("term", "week").agg(F.count_distinct("article_id").alias("n_articles")))
@@ -206,12 +222,13 @@ def entity_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("n_articles") - F.col("prev_articles")).cast("long").alias("change")))
 
 
-def countries_never_mentioned(spark: SparkSession, folder: str) -> DataFrame:
+def countries_never_mentioned(spark: SparkSession, folder: str,
+                              stored: DataFrame | None = None) -> DataFrame:
     """Countries of the alias map without any country posting, with their alias counts."""
     t = Tables(spark, folder)
     aliases = build_aliases(t.country_forms)
     counts = aliases.groupBy("country").agg(F.count(F.lit(1)).alias("n_aliases"))
-    hit = (postings(spark, folder).where(F.col("origin") == "country")
+    hit = (postings(spark, folder, stored).where(F.col("origin") == "country")
            .select(F.col("term").alias("country")).distinct())
     return counts.join(hit, "country", "left_anti")
 
@@ -239,9 +256,10 @@ def score_article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_f.score").alias("score")))
 
 
-def country_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def country_sentiment(spark: SparkSession, folder: str,
+                      stored: DataFrame | None = None) -> DataFrame:
     """Mean body-segment sentiment of the segments that mention each country."""
-    segs = (postings(spark, folder).where(F.col("origin") == "country")
+    segs = (postings(spark, folder, stored).where(F.col("origin") == "country")
             .select(F.col("term").alias("country"), "article_id", "seg_no").distinct())
     scores = (segment_scores(spark, folder).where(F.col("part") == "body")
               .select("article_id", "seg_no", "score"))
@@ -250,27 +268,28 @@ def country_sentiment(spark: SparkSession, folder: str) -> DataFrame:
                                     F.avg("score").alias("mean_score")))
 
 
-def approx_distinct_terms_per_day(spark: SparkSession, folder: str,
-                                  rsd: float = 0.01) -> DataFrame:
+def approx_distinct_terms_per_day(spark: SparkSession, folder: str, rsd: float = 0.01,
+                                  stored: DataFrame | None = None) -> DataFrame:
     """Distinct posting terms per valid day, estimated with HyperLogLog++."""
-    p = postings(spark, folder).withColumn("day", stamp_day(F.col("stamp")))
+    p = postings(spark, folder, stored).withColumn("day", stamp_day(F.col("stamp")))
     return (p.where(F.col("day").isNotNull()).groupBy("day")
             .agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_est")))
 
 
-def approx_postings_quantiles(spark: SparkSession, folder: str,
-                              accuracy: int = 10000) -> DataFrame:
+def approx_postings_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000,
+                              stored: DataFrame | None = None) -> DataFrame:
     """Approximate quantiles 0.5, 0.9 and 0.99 of the postings per article."""
-    counts = postings(spark, folder).groupBy("article_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = postings(spark, folder, stored).groupBy("article_id").agg(F.count(F.lit(1)).alias("c"))
     qs = [0.5, 0.9, 0.99]
     est = counts.agg(F.percentile_approx("c", qs, accuracy).alias("v"))
     return est.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                                             F.col("v").alias("value"))))
 
 
-def approx_country_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_country_reach(spark: SparkSession, folder: str, rsd: float = 0.01,
+                         stored: DataFrame | None = None) -> DataFrame:
     """Distinct articles per country and month, estimated with HyperLogLog++."""
-    p = postings(spark, folder).where(F.col("origin") == "country")
+    p = postings(spark, folder, stored).where(F.col("origin") == "country")
     month = F.trunc(stamp_day(F.col("stamp")), "month")
     return (p.withColumn("month", month).where(F.col("month").isNotNull())
             .groupBy(F.col("term").alias("country"), "month")
@@ -278,27 +297,29 @@ def approx_country_reach(spark: SparkSession, folder: str, rsd: float = 0.01) ->
                  .alias("n_articles_est")))
 
 
-def entity_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+def entity_graph_components(spark: SparkSession, folder: str,
+                            stored: DataFrame | None = None) -> DataFrame:
     """Connected components of the co-occurrence graph, named by their smallest term."""
-    edges = entity_cooccurrence_pairs(spark, folder).checkpoint()
+    edges = entity_cooccurrence_pairs(spark, folder, stored).checkpoint()
     comp = connected_components(edges, "term_a", "term_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("term"), "component",
                                                 "component_size")
 
 
-def entity_rank(spark: SparkSession, folder: str) -> DataFrame:
+def entity_rank(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Weighted PageRank of the terms of the co-occurrence graph."""
-    edges = entity_cooccurrence_pairs(spark, folder).checkpoint()
+    edges = entity_cooccurrence_pairs(spark, folder, stored).checkpoint()
     ranks = pagerank(edges, "term_a", "term_b", "n_articles")
     return ranks.select(F.col("node").alias("term"), "rank")
 
 
-def postings_by_origin_daily(spark: SparkSession, folder: str) -> DataFrame:
+def postings_by_origin_daily(spark: SparkSession, folder: str,
+                             stored: DataFrame | None = None) -> DataFrame:
     """Per valid publication day and origin (title, body, country): postings, distinct
     terms and articles, and each origin's share of the day's postings. Shows how much
     of the index is title mentions repeated once per body segment."""
-    p = postings(spark, folder).withColumn("day", stamp_day(F.col("stamp")))
+    p = postings(spark, folder, stored).withColumn("day", stamp_day(F.col("stamp")))
     per = (p.where(F.col("day").isNotNull()).groupBy("day", "origin")
            .agg(F.count(F.lit(1)).alias("n_postings"), F.count_distinct("term").alias("n_terms"),
                 F.count_distinct("article_id").alias("n_articles")))

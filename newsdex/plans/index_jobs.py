@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from newsdex.operators import pipeline
 from newsdex.operators.aliases import alias_pairs, build_aliases, suffix_stems
 from newsdex.operators.chunks import chunk_tokens
-from newsdex.operators.postings import ARTICLE_CONSTANTS, title_postings_once as title_once
-from newsdex.operators.segments import empty_articles, segment, tokenize
+from newsdex.operators.people import link_surnames
+from newsdex.operators.postings import title_postings_once as title_once
+from newsdex.operators.segments import empty_articles, segment, segment_words
+from newsdex.operators.table_change import country_changes
 from newsdex.functions.text import java_string_hash
-from newsdex.session import bounded_broadcast, by_article, scratch_path
+from newsdex.session import bounded_broadcast, scratch_path
 from newsdex.sources.posting_files import (
     read_posting_folder, read_postings_csv, write_posting_lines, write_postings_csv,
 )
@@ -74,8 +76,8 @@ def articles_mentioning_country(spark: SparkSession, folder: str,
     wanted = aliases.where(F.col("country") == country).select("alias")
     every = bounded_broadcast(aliases.select(F.col("alias").alias("_any")))
     mine = bounded_broadcast(wanted.select(F.col("alias").alias("_mine")))
-    articles = by_article(t.news_articles.select("article_id", "stamp", "body"))
-    words = tokenize(segment(articles, with_title=False, carry=("stamp",)), carry=("stamp",))
+    articles = t.news_articles.select("article_id", "stamp", "body")
+    words = segment_words(segment(articles, with_title=False, carry=("stamp",)), carry=("stamp",))
     lowered = (words.select("article_id", "stamp", F.lower("word").alias("_w"))
                .join(every, F.col("_w") == F.col("_any"), "left"))
     keys = F.when(F.col("_any").isNotNull(), F.array("_w")).otherwise(suffix_stems(F.col("_w")))
@@ -140,6 +142,22 @@ def run_index(spark: SparkSession, articles_path: str, gazetteer_path: str,
     write_posting_lines(pipeline.entity_postings(articles, gazetteer, countries), out_path)
 
 
+def preview_country_table(spark: SparkSession, folder: str, countries_path: str) -> DataFrame:
+    """Per country, how its postings would change with the raw country TSV files at
+    ``countries_path`` in place of the folder's country table. The articles are tagged once."""
+    from newsdex.sources.feeds import read_country_tsv
+    t = Tables(spark, folder)
+    after = build_aliases(countries_in_order(read_country_tsv(spark, countries_path)))
+    mentions = pipeline.gazetteer_mentions(t.news_articles, t.gazetteer, carry=False)
+    return country_changes(mentions, build_aliases(t.country_forms), after)
+
+
+def link_surnames_to_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Which person each surname standing alone means, by the full names in its article."""
+    t = Tables(spark, folder)
+    return link_surnames(pipeline.tagged_article_tokens(t.news_articles, t.gazetteer, carry=False))
+
+
 def title_postings_once(spark: SparkSession, folder: str) -> DataFrame:
     """Title mentions once per article, whatever its number of body segments."""
     t = Tables(spark, folder)
