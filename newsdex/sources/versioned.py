@@ -40,12 +40,13 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
 
-    def write(self, key: int, df: DataFrame, parts: DataFrame | None = None) -> str:
+    def write(self, key: int, df: DataFrame, parts: DataFrame | None = None,
+              partition_by: tuple[str, ...] = ()) -> str:
         """Write and commit a version. ``parts`` are rows to keep with the commit, such as
         the names of the input files in it."""
         attempt = uuid.uuid4().hex[:16]
         path = f"{self.root}/data/k={key}/a={attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         marker = f"{self.root}/commits/k={key}/t={time.time_ns():020d}-a={attempt}"
         if parts is None:
             parts = self.spark.createDataFrame([], "c int")
@@ -87,3 +88,34 @@ class VersionedFolder:
     def latest_key(self) -> int | None:
         keys = self.keys()
         return keys[-1] if keys else None
+
+
+class BucketedTable:
+    """A table in buckets, named by the string column ``_bucket``. A version holds only the
+    buckets that it changes, whole; the table is the latest version of every bucket."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions = VersionedFolder(spark, root)
+
+    def write(self, key: int, df: DataFrame, parts: DataFrame | None = None) -> None:
+        """Commit new contents for the buckets in ``df``. Spark splits large buckets over
+        several tasks and files, and joins small ones in one task."""
+        self.versions.write(key, df.hint("rebalance", "_bucket"), parts, ("_bucket",))
+
+    def folders(self, before: int | None = None) -> dict[str, str]:
+        """The latest folder of every bucket, from versions older than ``before`` if given."""
+        out: dict[str, str] = {}
+        for key, attempt in sorted(self.versions.committed().items(), reverse=True):
+            if before is None or key < before:
+                path = f"{self.versions.root}/data/k={key}/a={attempt}"
+                for name in _children(self.spark, path):
+                    if name.startswith("_bucket="):
+                        out.setdefault(name[len("_bucket="):], f"{path}/{name}")
+        return out
+
+    def read(self, buckets: list[str] | None = None, before: int | None = None) -> DataFrame | None:
+        """The rows of some or all buckets, or None if there is none of them yet."""
+        found = self.folders(before)
+        paths = [path for name, path in sorted(found.items()) if buckets is None or name in buckets]
+        return self.spark.read.parquet(*paths) if paths else None

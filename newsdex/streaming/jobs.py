@@ -12,8 +12,10 @@ from newsdex.operators.archive import term_index
 from newsdex.operators.gazetteer import GazetteerIndex
 from newsdex.operators.pipeline import entity_postings
 from newsdex.operators.quality import validate_articles
+from newsdex.operators.versions import POSTING_STATE, buckets_of, refresh_postings, with_bucket
 from newsdex.schemas import ARTICLES, POSTING_LINES
 from newsdex.sources.posting_files import parse_posting_lines
+from newsdex.sources.versioned import BucketedTable
 from newsdex.streaming.epochs import EpochTable
 
 POSTINGS_SCHEMA = ("article_id bigint, seg_no int, origin string, term string, label string, "
@@ -66,6 +68,36 @@ def stream_entity_postings(spark: SparkSession, feed_dir: str, gazetteer: DataFr
                   available_now)
 
 
+def refresh_epoch(table: BucketedTable, batch: DataFrame, epoch: int, build) -> None:
+    """Fold the articles of an epoch into a table of current postings. Only their buckets are
+    read and rewritten. A replay starts from the versions before the epoch."""
+    state = table.read(buckets_of(batch), before=epoch)
+    table.write(epoch, with_bucket(refresh_postings(state, batch, build)))
+
+
+def stream_refresh_postings(spark: SparkSession, feed_dir: str, gazetteer: DataFrame,
+                            country_forms: DataFrame, sink: str, checkpoint: str,
+                            available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+    """Keep the postings of the current article versions in ``sink``: each batch adds those of
+    its articles and deletes those of the versions that they supersede."""
+    dictionaries = Dictionaries(gazetteer, country_forms)
+    table = BucketedTable(spark, sink)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        refresh_epoch(table, batch, epoch, dictionaries.postings)
+
+    return _start(article_feed(spark, feed_dir, files_per_trigger), handle, checkpoint,
+                  available_now)
+
+
+def current_postings(spark: SparkSession, sink: str) -> DataFrame:
+    """The postings that ``stream_refresh_postings`` keeps in ``sink``."""
+    rows = BucketedTable(spark, sink).read()
+    if rows is None:
+        return spark.createDataFrame([], POSTINGS_SCHEMA)
+    return rows.where(F.col("origin").isNotNull()).select(*POSTING_STATE)
+
+
 def stream_validated_articles(spark: SparkSession, feed_dir: str, sink: str, checkpoint: str,
                               available_now: bool = True,
                               files_per_trigger: int = 1) -> StreamingQuery:

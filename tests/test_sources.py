@@ -6,12 +6,17 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsdex.operators import pipeline
+from newsdex.operators.aliases import build_aliases
+from newsdex.operators.gazetteer import GazetteerIndex
 from newsdex.operators.versions import current_versions, merge_versions
 from newsdex.plans.batches import merge_in_batches
 from newsdex.sources.feeds import read_article_csv
 from newsdex.sources.tables import Tables
+from newsdex.sources.versioned import BucketedTable
+from newsdex.streaming.jobs import current_postings, refresh_epoch
 
 from tests.conftest import data_dir
 
@@ -55,3 +60,27 @@ def test_a_stop_while_a_version_is_committed_changes_nothing(spark, tmp_path, do
     for _ in range(2):
         got = merge_in_batches(spark, articles, root, merge_versions, current_versions, 5)
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, current_versions(articles).collect()))
+
+
+def test_batches_rewrite_only_their_buckets_and_may_be_replayed(spark, tmp_path):
+    t = Tables(spark, data_dir("odd"))
+    gazetteer, aliases = GazetteerIndex(t.gazetteer), build_aliases(t.country_forms).cache()
+
+    def build(articles):
+        return pipeline.entity_postings(articles, None, None, gazetteer_index=gazetteer, aliases=aliases)
+
+    # Versions of one article come in any order; the last batch holds two months only.
+    articles = t.news_articles.withColumn("_e", F.pmod(F.xxhash64("article_id"), F.lit(3))).withColumn(
+        "_e", F.when(F.substring("stamp", 1, 6).isin("201603", "201604") & (F.col("_e") == 2), 2)
+        .otherwise(F.col("_e") % 2)).cache()
+    table = BucketedTable(spark, str(tmp_path / "t"))
+    for epoch in (0, 1, 1, 2, 2):
+        before = table.folders()
+        refresh_epoch(table, articles.where(F.col("_e") == epoch).drop("_e"), epoch, build)
+        if epoch == 2:
+            changed = {b for b, path in table.folders().items() if before.get(b) != path}
+            assert changed == {"201603-0", "201604-0"}
+        current = current_versions(articles.where(F.col("_e") <= epoch)).select("article_id")
+        expected = build(articles.drop("_e").join(current, "article_id", "left_semi"))
+        got = current_postings(spark, str(tmp_path / "t"))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
