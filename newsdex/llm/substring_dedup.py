@@ -306,6 +306,18 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The few disjoint ranges of each text, so that little has to travel to the texts."""
+    kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+    for batch in batches:
+        out = []
+        for ranges in batch["ranges"].to_pylist():
+            found = merged([(p + r["a"], p + r["b"]) for r in ranges
+                            for p in ([0] if r["at"] is None else np.frombuffer(r["at"], np.int64).tolist())])
+            out.append([{"a": a, "b": b} for a, b in found])
+        yield pa.record_batch([batch["row"], pa.array(out, kind)], names=["row", "ranges"])
+
+
 _CUT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
 
@@ -315,10 +327,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = buffers(batch["text"])
         for lo, hi, ranges in zip(offsets, offsets[1:], batch["ranges"].to_pylist()):
             text = data[lo:hi].tobytes()
-            gone = merged([(p + r["a"], p + r["b"]) for r in ranges or []
-                           for p in ([0] if r["at"] is None else np.frombuffer(r["at"], np.int64).tolist())])
-            ends = [0, *(b for _, b in gone)]
-            starts = [*(a for a, _ in gone), len(text)]
+            gone = ranges or []
+            ends = [0, *(r["b"] for r in gone)]
+            starts = [*(r["a"] for r in gone), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(ends, starts)))
             removed.append(len(text) - len(kept[-1]))
             n_spans.append(len(gone))
@@ -343,7 +354,7 @@ def drop_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = stored(keyed_text(docs, id_col, text_col)
                    .withColumn("row", F.monotonically_increasing_id()), "texts")
     ranges = repeated_spans(texts.select("row", "text"), length)
-    ranges = stored(ranges.groupBy("row").agg(F.collect_list(F.struct("a", "b", "at")).alias("ranges")),
-                    "ranges")
+    ranges = stored(ranges.groupBy("row").agg(F.collect_list(F.struct("a", "b", "at")).alias("ranges"))
+                    .mapInArrow(_merge_ranges, "row long, ranges array<struct<a:long,b:long>>"), "ranges")
     return (texts.join(bounded_broadcast(ranges, max_bytes=SENT_BYTES), "row", "left")
             .select("doc_id", "text", "ranges").mapInArrow(_cut, _CUT))
