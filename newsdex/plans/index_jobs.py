@@ -107,7 +107,7 @@ def build_entity_postings(spark: SparkSession, folder: str, out: str | None = No
 def countries_in_order(files: DataFrame) -> DataFrame:
     """Country rows of several files as one table: later files, by name, come after earlier
     ones. ``ord`` is renumbered with the number of the file in front."""
-    names = F.broadcast(files.select("src_file").distinct().withColumn(
+    names = bounded_broadcast(files.select("src_file").distinct().withColumn(
         "_file", F.row_number().over(Window.orderBy("src_file"))))
     return (files.join(names, "src_file")
             .withColumn("ord", F.col("_file") * F.lit(1 << 32) + F.col("ord"))
