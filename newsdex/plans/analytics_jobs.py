@@ -14,6 +14,7 @@ from newsdex.operators import pipeline
 from newsdex.operators.aliases import build_aliases, match_countries
 from newsdex.operators.graph import connected_components, pagerank
 from newsdex.operators.lexicon import score_segments
+from newsdex.operators.ranking import top_k_per_group
 from newsdex.operators.segments import segment, tokenize
 from newsdex.session import bounded_broadcast, by_article, checkpoint_root
 from newsdex.sources.tables import Tables
@@ -42,20 +43,6 @@ def country_daily_mentions(spark: SparkSession, folder: str,
                  F.count_distinct("article_id").alias("n_articles")))
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 64) -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, ranked from 1.
-
-    A group may be huge (one busy day), so each group is first cut into ``salts``
-    sub-groups by a hash of the row; each keeps its own best ``k``, and only those
-    candidates (at most k * salts per group) meet in the final ranking.
-    """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
-    local = F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order))
-    candidates = salted.withColumn("_r", local).where(F.col("_r") <= k).drop("_r", "_salt")
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return candidates.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-
-
 def top_entities_per_day(spark: SparkSession, folder: str, top: int = 10,
                          stored: DataFrame | None = None) -> DataFrame:
     """The ``top`` entity terms in the most articles on each valid day (ties by term)."""
