@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from newsdex.operators import pipeline
 from newsdex.operators.aliases import (
     alias_pairs, build_aliases, canonical_name, match_exact, match_suffix,
 )
@@ -80,3 +81,19 @@ def test_versioned_folder_replays_supersede_and_uncommitted_rows_are_ignored(spa
     spark.createDataFrame([(9,)], "x int").write.parquet(str(tmp_path / "t" / "data" / "k=2" / "a=x"))
     assert table.keys() == [1]
     assert [r.x for r in table.read(1).collect()] == [2]
+
+
+def test_mentions_need_only_capitalised_and_known_words(spark):
+    body = ("gestern traf Anna von Berg Maier,Otto Kurz und Karl. Bund der Alten Eichen tagt,Anna von "
+            "Berg Ost\nanna Von Berg, Eichen")
+    articles = spark.createDataFrame([(1, "Anna von Berg Nord", None, body)],
+                                     "article_id long, title string, stamp string, body string")
+    gazetteer = spark.createDataFrame(
+        [("Anna von Berg", "PERSON"), ("Bund der Alten Eichen", "ORGANIZATION"), ("Otto", "PERSON"),
+         ("tagt", "MISC")], "phrase string, label string")
+    likely = pipeline.likely_tagged_tokens(articles, gazetteer)
+    words = {r["word"] for r in likely.select("word").collect()}
+    assert words.isdisjoint({"gestern", "traf", "und", ",", "anna"}) and {"von", "der", "tagt"} <= words
+    every = pipeline.extract_mentions(pipeline.tagged_article_tokens(articles, gazetteer))
+    got = pipeline.extract_mentions(likely)
+    assert got.count() > 20 and sorted(got.collect()) == sorted(every.collect())
