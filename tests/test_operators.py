@@ -11,6 +11,7 @@ from newsdex.operators.lists import join_words, merge_lists
 from newsdex.operators.mentions import genitive_variants
 from newsdex.operators.postings import format_postings, with_title_key
 from newsdex.operators.segments import empty_articles, filter_prefix
+from newsdex.plans.analytics_jobs import cooccurrence, numbered_pairs
 
 COUNTRIES = [(1, "Xland", "der Xländer, xländisch", None),
              (2, "Nord Yland (Republik)", "der/die Yländer, nord-yländisch", "extra"),
@@ -97,3 +98,14 @@ def test_mentions_need_only_capitalised_and_known_words(spark):
     every = pipeline.extract_mentions(pipeline.tagged_article_tokens(articles, gazetteer))
     got = pipeline.extract_mentions(likely)
     assert got.count() > 20 and sorted(got.collect()) == sorted(every.collect())
+
+
+def test_pairs_of_terms_are_counted_by_number(spark):
+    rows = [(1, "b"), (1, "a"), (1, "Z"), (2, "a"), (2, "b"), (3, "Z"), (3, "c")]
+    terms = spark.createDataFrame(rows, "article_id long, term string")
+    names, pairs = numbered_pairs(terms, 2)
+    assert dict(pairs.dtypes) == {"a": "bigint", "b": "bigint", "n_articles": "bigint"}
+    assert {r["term"] for r in names.collect()} == {"a", "b", "Z"} and pairs.count() == 1
+    assert [tuple(r) for r in cooccurrence(terms, 2).collect()] == [("a", "b", 2)]
+    assert sorted(map(tuple, cooccurrence(terms).collect())) == [
+        ("Z", "a", 1), ("Z", "b", 1), ("Z", "c", 1), ("a", "b", 2)]
