@@ -7,6 +7,7 @@ from newsdex.operators.aliases import (
     alias_pairs, build_aliases, canonical_name, match_exact, match_suffix,
 )
 from newsdex.operators.archive import inverted_index
+from newsdex.operators.graph import connected_components, contracted
 from newsdex.operators.lists import join_words, merge_lists
 from newsdex.operators.mentions import genitive_variants
 from newsdex.operators.postings import format_postings, with_title_key
@@ -100,6 +101,16 @@ def test_mentions_need_only_capitalised_and_known_words(spark):
     assert got.count() > 20 and sorted(got.collect()) == sorted(every.collect())
 
 
+def test_contracted_graph_keeps_nodes_and_components(spark):
+    dense = [(i, j) for i in range(10, 40) for j in range(i + 1, 40)]
+    chain = [(100 - i, 101 - i) for i in range(9)] + [(95, 200), (1, 300), (300, 301)]
+    edges = spark.createDataFrame(dense + chain, "a long, b long")
+    fewer = contracted(edges, "a", "b")
+    assert fewer.count() < 60
+    want = sorted(connected_components(edges, "a", "b").collect())
+    assert sorted(connected_components(fewer, "a", "b").collect()) == want
+
+
 def test_pairs_of_terms_are_counted_by_number(spark):
     rows = [(1, "b"), (1, "a"), (1, "Z"), (2, "a"), (2, "b"), (3, "Z"), (3, "c")]
     terms = spark.createDataFrame(rows, "article_id long, term string")
