@@ -1,5 +1,7 @@
 """Small made-up rows for the building blocks (all names and words here are invented)."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from newsdex.operators import pipeline
@@ -7,12 +9,13 @@ from newsdex.operators.aliases import (
     alias_pairs, build_aliases, canonical_name, match_exact, match_suffix,
 )
 from newsdex.operators.archive import inverted_index
-from newsdex.operators.graph import connected_components, contracted
+from newsdex.operators.graph import connected_components, contracted, pagerank
 from newsdex.operators.lists import join_words, merge_lists
 from newsdex.operators.mentions import genitive_variants
 from newsdex.operators.postings import format_postings, with_title_key
 from newsdex.operators.segments import empty_articles, filter_prefix
 from newsdex.plans.analytics_jobs import cooccurrence, numbered_pairs
+from newsdex.session import checkpoint_root
 
 COUNTRIES = [(1, "Xland", "der Xländer, xländisch", None),
              (2, "Nord Yland (Republik)", "der/die Yländer, nord-yländisch", "extra"),
@@ -120,3 +123,13 @@ def test_pairs_of_terms_are_counted_by_number(spark):
     assert [tuple(r) for r in cooccurrence(terms, 2).collect()] == [("a", "b", 2)]
     assert sorted(map(tuple, cooccurrence(terms).collect())) == [
         ("Z", "a", 1), ("Z", "b", 1), ("Z", "c", 1), ("a", "b", 2)]
+
+
+def test_pagerank_does_not_copy_the_edges(spark):
+    ids = spark.range(300)
+    edges = ids.select(F.col("id").alias("a")).join(ids.select(F.col("id").alias("b")), F.expr("a < b"))
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*"))
+    ranks = pagerank(edges.withColumn("w", F.lit(1)), "a", "b", "w").collect()
+    assert len(ranks) == 300 and all(abs(r["rank"] - 1 / 300) < 1e-9 for r in ranks)
+    assert sum(f.stat().st_size for f in set(root.rglob("*")) - before if f.is_file()) < 1_000_000
