@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 
 from newsdex.operators import pipeline
 from newsdex.operators.aliases import (
-    alias_pairs, build_aliases, canonical_name, match_exact, match_suffix,
+    alias_pairs, build_aliases, canonical_name, country_words, match_countries, match_exact, match_suffix,
 )
 from newsdex.operators.archive import inverted_index
 from newsdex.operators.graph import connected_components, contracted, pagerank
 from newsdex.operators.lists import join_words, merge_lists
 from newsdex.operators.mentions import genitive_variants
 from newsdex.operators.postings import format_postings, with_title_key
-from newsdex.operators.segments import empty_articles, filter_prefix
+from newsdex.operators.segments import (
+    empty_articles, filter_prefix, likely_tokens, segment_words, tokenize,
+)
 from newsdex.plans.analytics_jobs import cooccurrence, numbered_pairs
 from newsdex.session import checkpoint_root
 
@@ -133,3 +135,29 @@ def test_pagerank_does_not_copy_the_edges(spark):
     ranks = pagerank(edges.withColumn("w", F.lit(1)), "a", "b", "w").collect()
     assert len(ranks) == 300 and all(abs(r["rank"] - 1 / 300) < 1e-9 for r in ranks)
     assert sum(f.stat().st_size for f in set(root.rglob("*")) - before if f.is_file()) < 1_000_000
+
+
+def test_texts_are_scanned_once(spark):
+    """Splitting a text into tokens is the costly step, so no plan may repeat it."""
+    segments = spark.createDataFrame([(1, "body", 0, "Anna Berg kam"), (1, "body", 1, " ")],
+                                     "article_id long, part string, seg_no int, text string")
+    known = spark.createDataFrame([("Anna",)], "known string")
+    for tokens in (tokenize(segments), segment_words(segments), likely_tokens(segments, known, 2)):
+        plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all(text") == 1
+    assert [r.word for r in tokenize(segments).collect()] == ["Anna", "Berg", "kam"]
+    likely = likely_tokens(segments, known, 2).orderBy("tok_no").collect()
+    assert [(r.word, r.near, r._next) for r in likely] == [
+        ("Anna", None, ["Anna", "Berg"]), ("Berg", 0, ["Berg", "kam"])]
+
+
+def test_country_words_hit_like_stripped_words(spark):
+    aliases = spark.createDataFrame([("nor", "Nor"), ("nore", "Norea"), ("norer", "Norland"), ("", "Leer")],
+                                    "alias string, country string")
+    words = spark.createDataFrame([(w,) for w in ("nor", "nore", "norer", "norern", "norers", "nores", "er", "x")],
+                                  "term string")
+    hits = match_countries(words, "term", aliases).select("term", "country").collect()
+    table = country_words(aliases)
+    found = (words.join(table, words.term == table._word)
+             .select("term", F.explode("countries").alias("country")).collect())
+    assert sorted(map(tuple, found)) == sorted(map(tuple, hits))
