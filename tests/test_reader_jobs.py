@@ -142,6 +142,21 @@ def test_search_pages_show_the_newest_first(spark, news):
     assert Counter(map(tuple, reader_jobs.search_result_pages(spark, path).collect())) == expected
 
 
+def test_search_pages_are_ranked_without_their_texts(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = df.columns
+        return write(df, name)
+
+    write = similar.stored
+    monkeypatch.setattr(similar, "stored", keep)
+    pages = reader_jobs.search_result_pages(spark, data_dir("sf0.001"))
+    assert not {"title", "snippet", "body"} & set(stored["result-pages"])
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning(article_id" in line and "_row" in line]
+
+
 def merged(mentions):
     """Spellings joined pair by pair until nothing changes."""
     articles = defaultdict(list)
