@@ -1,5 +1,6 @@
 """Plans and stored rows that stay bounded as the input grows."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from newsdex import session
 from newsdex.operators import gazetteer, pipeline
 from newsdex.operators.archive import index_blocks, term_index, whole_entries, write_blocks
-from newsdex.plans import archive_jobs
+from newsdex.plans import archive_jobs, quality_jobs
 from newsdex.sources.tables import Tables
 
 from tests.conftest import data_dir
@@ -72,3 +73,23 @@ def test_no_index_row_grows_with_its_term(spark, tmp_path):
     for table in (whole_entries(stored), term_index(lines)):
         got = {r.term: ([tuple(e) for e in r.entries], r.n_entries, r.n_postings) for r in table.collect()}
         assert got == {t: (sorted(set(e)), len(set(e)), len(e)) for t, e in expected.items()}
+
+
+def test_words_are_counted_without_gathering_articles(spark, tmp_path):
+    """Repeated ids count as one article, and no task keeps words apart by article for that."""
+    rows = [(1, "Der Nord-Bund", "der Bund/Rat. Der RAT!"), (1, "Der Nord-Bund", "der Bund/Rat. Der RAT!"),
+            (1, None, "Neu"), (2, "Rat", None), (3, "", "3 Räte, 3 km/h"), (None, "Rat", "Rat")]
+    (spark.createDataFrame(rows, "article_id long, title string, body string")
+     .write.parquet(str(tmp_path / "news_articles.parquet")))
+    counts = quality_jobs.word_frequencies(spark, str(tmp_path))
+    assert "count(distinct" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    tokens, articles, titles = Counter(), defaultdict(set), Counter()
+    for article_id, title, body in rows:
+        for text, seen in ((title, titles), (body, Counter())):
+            for word in re.findall(r"[^\W_]+(?:-[^\W_]+)*", (text or "").replace("/", "").lower()):
+                if article_id is not None:
+                    tokens[word] += 1
+                    seen[word] += 1
+                    articles[word].add(article_id)
+    assert {r.word: (r.n_tokens, r.n_articles, r.n_title) for r in counts.collect()} == {
+        w: (n, len(articles[w]), titles[w]) for w, n in tokens.items()}
