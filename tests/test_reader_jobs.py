@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsdex.operators import pipeline, similar
 from newsdex.operators.spellings import merge_spellings
@@ -82,8 +83,8 @@ def test_related_articles_without_a_helpful_first_look(spark):
     terms = {i: {f"t{i % 3}", f"t{3 + i % 4}", f"u{i % 11}", "all"} for i in range(40)}
     terms |= {i: {"copy", "all"} for i in range(40, 50)} | {50: {"alone", "all"}, 51: {"all"}}
     rows = spark.createDataFrame([(a, t) for a, ts in terms.items() for t in ts], "article_id long, term string")
-    for first in (1, 24):
-        check_related(similar.related_articles(rows, first_terms=first, first_sets=first).collect(), terms)
+    for block in (1, 24):
+        check_related(similar.related_articles(rows, block=block).collect(), terms)
     assert similar.related_articles(rows.limit(0)).count() == 0
 
 
@@ -126,6 +127,25 @@ def test_stories_end_after_two_days_without_news(spark):
     assert similar.news_stories(articles.limit(0), rows.limit(0)).count() == 0
 
 
+def event_terms(spark):
+    """300 articles of one event, each a little different (44,850 pairs, all linked), and one on its own."""
+    terms = {i: {"a", "b", "c", "d", f"t{i}"} for i in range(300)} | {300: {"alone"}}
+    return spark.createDataFrame([(a, t) for a, ts in terms.items() for t in ts], "article_id long, term string")
+
+
+def kept_rows(monkeypatch):
+    """The tables of compared articles, which are added as they are made."""
+    found, compare = [], similar._compare
+    monkeypatch.setattr(similar, "_compare", lambda *args: found.append(compare(*args)) or found[-1])
+    return found
+
+
+def test_related_articles_keep_only_the_best_of_each_block(spark, monkeypatch):
+    found = kept_rows(monkeypatch)
+    assert similar.related_articles(event_terms(spark), top=2, block=100).count() == 600
+    assert found[0].count() <= 300 * 4 * 2
+
+
 def test_search_pages_show_the_newest_first(spark, news):
     path, articles, hits = news
     found = defaultdict(list)
