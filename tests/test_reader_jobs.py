@@ -146,6 +146,14 @@ def test_related_articles_keep_only_the_best_of_each_block(spark, monkeypatch):
     assert found[0].count() <= 300 * 4 * 2
 
 
+def test_stories_keep_fewer_links_than_articles(spark, monkeypatch):
+    found, rows = kept_rows(monkeypatch), event_terms(spark)
+    articles = rows.select("article_id", F.lit("202001010000").alias("stamp")).distinct()
+    got = similar.news_stories(articles, rows, block=100).collect()
+    assert {(r.story_id, r.n_articles) for r in got} == {(0, 300), (300, 1)}
+    assert found[0].count() <= 9 * 200
+
+
 def test_search_pages_show_the_newest_first(spark, news):
     path, articles, hits = news
     found = defaultdict(list)
